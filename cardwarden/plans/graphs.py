@@ -16,15 +16,10 @@ from cardwarden.operators import history as H
 from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
 from cardwarden.plans.marts import current_transactions
-from cardwarden.session import checkpoint_root
+from cardwarden.session import ensure_checkpoint_dir
 from cardwarden.sources.tables import Inputs
 
 
-def _ensure_checkpoint(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of a bipartite graph ``(node, attr)`` by min-label propagation.
 
@@ -34,7 +29,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     order for strings).  Stops when no label changes.
     """
     spark = edges.sparkSession
-    _ensure_checkpoint(spark)
+    ensure_checkpoint_dir(spark)
     edges = edges.distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
@@ -83,7 +78,7 @@ def propagate_risk(links: DataFrame, seeds: DataFrame, rounds: int = 10, keep: f
     Returns ``terminal, risk, n_cards`` with risk = y(t) after the last round.
     """
     spark = links.sparkSession
-    _ensure_checkpoint(spark)
+    ensure_checkpoint_dir(spark)
     links = links.checkpoint()
     s = links.select("card_num").distinct().join(seeds, "card_num", "left").select(
         "card_num", F.coalesce(F.col("s"), F.lit(0.0)).cast("double").alias("s")

@@ -470,3 +470,46 @@ def duplicate_client_candidates_job(spark: SparkSession, tables_dir: str) -> Dat
         F.coalesce(F.col("a_passport_num") == F.col("b_passport_num"), F.lit(False)).alias("same_passport"),
         F.coalesce(F.col("a_phone") == F.col("b_phone"), F.lit(False)).alias("same_phone"),
     )
+
+
+# --- reference SQL (DuckDB dialect) for the bank-only jobs -------------------------
+
+CARD_OWNERS_SQL = """
+SELECT rtrim(c.card_num, ' ') AS card_num, a.account, cl.client_id, cl.passport_num,
+       coalesce(cl.last_name, '') || ' ' || coalesce(cl.first_name, '') || ' ' || coalesce(cl.patronymic, '') AS fio,
+       cl.phone, a.valid_to AS account_valid_to, cl.passport_valid_to
+FROM bank_cards c
+JOIN bank_accounts a ON c.account = a.account
+JOIN bank_clients cl ON a.client = cl.client_id
+"""
+
+BANK_INTEGRITY_ISSUES_SQL = """
+SELECT 'bank_cards' AS table_name, rtrim(c.card_num, ' ') AS record_key, 'card_orphan' AS issue
+FROM bank_cards c WHERE NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account = c.account)
+UNION ALL
+SELECT 'bank_accounts', a.account, 'account_orphan'
+FROM bank_accounts a WHERE NOT EXISTS (SELECT 1 FROM bank_clients cl WHERE cl.client_id = a.client)
+UNION ALL
+SELECT 'bank_clients', cl.client_id, 'shared_passport'
+FROM bank_clients cl WHERE cl.passport_num IS NOT NULL AND EXISTS (
+  SELECT 1 FROM bank_clients o WHERE o.passport_num = cl.passport_num AND o.client_id <> cl.client_id)
+UNION ALL
+SELECT 'bank_clients', cl.client_id, 'shared_phone'
+FROM bank_clients cl WHERE cl.phone IS NOT NULL AND EXISTS (
+  SELECT 1 FROM bank_clients o WHERE o.phone = cl.phone AND o.client_id <> cl.client_id)
+"""
+
+DUPLICATE_CLIENT_CANDIDATES_SQL = """
+WITH p AS (
+  SELECT client_id, passport_num, phone, date_of_birth,
+         lower(regexp_replace(last_name, '^\\s+|\\s+$', '', 'g')) AS ln,
+         lower(regexp_replace(first_name, '^\\s+|\\s+$', '', 'g')) AS fn,
+         lower(regexp_replace(patronymic, '^\\s+|\\s+$', '', 'g')) AS pn
+  FROM bank_clients)
+SELECT a.client_id AS client_id_a, b.client_id AS client_id_b,
+       coalesce(a.passport_num = b.passport_num, false) AS same_passport,
+       coalesce(a.phone = b.phone, false) AS same_phone
+FROM p a JOIN p b
+  ON a.ln IS NOT DISTINCT FROM b.ln AND a.fn IS NOT DISTINCT FROM b.fn AND a.pn IS NOT DISTINCT FROM b.pn
+ AND a.date_of_birth = b.date_of_birth AND a.client_id < b.client_id
+"""

@@ -307,8 +307,8 @@ def incremental_load(spark: SparkSession, inputs: Inputs, wh: Warehouse, listing
         if status == "loaded":
             to_load.append(d)
         rows.append((d, status, r["transactions_file"], r["blacklist_file"], r["terminals_file"]))
-    for d in to_load:
-        wh.load(inputs, [d])
+    # One pass over the loaded days gives the same tables as one night each.
+    wh.load(inputs, to_load)
     return spark.createDataFrame(rows, PENDING_SCHEMA), archived_listing(listing, to_load)
 
 

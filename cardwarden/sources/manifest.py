@@ -121,3 +121,33 @@ def batch_manifest(listing: DataFrame) -> DataFrame:
 def batch_manifest_job(spark, tables_dir: str) -> DataFrame:
     """Landing-folder listing classified into one row per business day."""
     return batch_manifest(Inputs(spark, tables_dir).landing_files)
+
+
+# Reference SQL (DuckDB dialect) of ``batch_manifest`` over the listing table.
+BATCH_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT path, modified_at,
+         path LIKE 'archive/%' AND path LIKE '%.backup' AS archived,
+         CASE WHEN path LIKE 'archive/%' AND path LIKE '%.backup'
+              THEN regexp_extract(path, '^archive/(.*)\.backup$', 1)
+              WHEN strpos(path, '/') = 0 THEN path END AS base_name
+  FROM landing_files),
+k AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(base_name, 'transactions_\d{8}\.txt') THEN 'transactions'
+         WHEN regexp_full_match(base_name, 'passport_blacklist_\d{8}\.xlsx') THEN 'blacklist'
+         WHEN regexp_full_match(base_name, 'terminals_\d{8}\.xlsx') THEN 'terminals' END AS kind,
+    try_strptime(regexp_extract(base_name, '_(\d{8})\.', 1), '%Y%m%d')::DATE AS batch_date
+  FROM f),
+u AS (
+  SELECT * FROM k WHERE kind IS NOT NULL AND batch_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY batch_date, kind ORDER BY archived, modified_at DESC) = 1)
+SELECT batch_date,
+       max(CASE WHEN kind = 'transactions' THEN base_name END) AS transactions_file,
+       max(CASE WHEN kind = 'blacklist' THEN base_name END) AS blacklist_file,
+       max(CASE WHEN kind = 'terminals' THEN base_name END) AS terminals_file,
+       count(DISTINCT kind) = 3 AS complete,
+       bool_and(archived) AS archived,
+       max(modified_at) AS last_modified
+FROM u GROUP BY batch_date
+"""
