@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?$"
 _AMOUNT_PATTERN = r"^-?\d{1,8}(?:[.,]\d{1,2})?$"
 
 
@@ -25,22 +25,22 @@ def parse_timestamp(c) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) to TIMESTAMP_NTZ.
 
     Returns NULL for NULL input and for text that is not a real calendar time
-    in one of those two forms; independent of the session time zone.
+    in one of those two forms; independent of the session time zone.  One
+    regular-expression test checks the shape; the fields are then cut by
+    position and ``try_make_timestamp_ntz`` rejects impossible dates.
     """
     c = col(c)
 
-    def part(i):
-        return F.regexp_extract(c, _TS_PATTERN, i)
+    def num(start, length):
+        return F.substring(c, start, length).cast("int")
 
-    def num(i):
-        return part(i).cast("int")
-
-    has_time = F.length(part(4)) > 0
+    has_time = F.length(c) == 19
+    zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
-        num(1), num(2), num(3),
-        F.when(has_time, num(4)).otherwise(F.lit(0)),
-        F.when(has_time, num(5)).otherwise(F.lit(0)),
-        F.when(has_time, num(6)).otherwise(F.lit(0)).cast("decimal(8,6)"),
+        num(1, 4), num(6, 2), num(9, 2),
+        F.when(has_time, num(12, 2)).otherwise(zero),
+        F.when(has_time, num(15, 2)).otherwise(zero),
+        F.when(has_time, num(18, 2)).otherwise(zero).cast("decimal(8,6)"),
     )
     return F.when(c.rlike(_TS_PATTERN), ts)
 

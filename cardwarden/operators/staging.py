@@ -6,15 +6,14 @@ order ``null_key``, ``key_too_long``, ``bad_date``, ``bad_amount``,
 rows equal after typing collapse to one, and a key with two different typed
 payloads in one file is rejected in all its rows (``conflicting_key``).
 
-The per-file key check is one ``groupBy(file_name, key)``, a shuffle whose
-partial aggregation runs map-side; hot keys cannot skew it because a key
-appears at most a handful of times in one file and the partial aggregate
-collapses repeats before the exchange.
+The per-file key check is a window over ``(file_name, key)`` after one hash
+exchange on the key; a key appears at most a few times per file, so no
+window partition grows with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
@@ -59,13 +58,20 @@ def _row_reason(entity: schemas.Entity) -> Column:
     return expr
 
 
-def classify_rows(raw: DataFrame, entity: schemas.Entity) -> DataFrame:
+def classify_rows(raw: DataFrame, entity: schemas.Entity, partitions: int | None = None) -> DataFrame:
     """Raw rows with ``batch_date``, typed columns and ``reason`` (NULL when valid).
 
     Rows valid on their own but whose key has two different typed payloads in
     the same file get ``conflicting_key``.  Repeated raw rows stay repeated.
+
+    The raw rows are hash-partitioned by key first.  That single exchange
+    serves the per-file conflict window, the collapse of repeats and the SCD2
+    fold's grouping by key downstream (hash partitioning on the key satisfies
+    a clustering on file and key), and the parsing runs after it, spread over
+    all partitions.
     """
-    typed = raw.select(
+    keyed = raw.repartition(partitions, entity.key) if partitions else raw.repartition(entity.key)
+    typed = keyed.select(
         F.col("file_name"),
         X.file_date("file_name", entity.file_kind).alias("batch_date"),
         F.col(entity.key).alias("record_key"),
@@ -73,22 +79,10 @@ def classify_rows(raw: DataFrame, entity: schemas.Entity) -> DataFrame:
         *_typed_columns(entity),
     )
     payload = F.struct(*[F.col(c) for c in entity.payload])
-    # Distinct typed payloads per (file, key) among rows valid on their own.
-    conflicts = (
-        typed.where(F.col("reason").isNull())
-        .groupBy("file_name", entity.key)
-        .agg(F.count_distinct(payload).alias("n_payloads"))
-        .where(F.col("n_payloads") > 1)
-        .select("file_name", entity.key, F.lit(True).alias("_conflict"))
-    )
-    return (
-        typed.join(conflicts, ["file_name", entity.key], "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("reason"))
-            .when(F.col("_conflict"), F.lit("conflicting_key")),
-        )
-        .drop("_conflict")
+    per_file_key = Window.partitionBy("file_name", entity.key)
+    n_payloads = F.size(F.collect_set(F.when(F.col("reason").isNull(), payload)).over(per_file_key))
+    return typed.withColumn(
+        "reason", F.coalesce(F.col("reason"), F.when(n_payloads > 1, F.lit("conflicting_key")))
     )
 
 
