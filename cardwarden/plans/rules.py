@@ -53,15 +53,16 @@ def as_of_column(df: DataFrame, as_of: dt.datetime | None) -> Column:
     return X.ts_literal(as_of or schemas.DEFAULT_AS_OF)
 
 
-def explode_runs(versions: DataFrame, run_days: Sequence[dt.date]) -> DataFrame:
-    """One copy of each version per run day whose load time can see it.
+def explode_runs(versions: DataFrame, run_days: Sequence[dt.date], seen: Column | str = "effective_from") -> DataFrame:
+    """One copy of each row per run day whose load time can see it.
 
-    A run on day ``d`` sees versions with ``effective_from <= batch_ts(d)``.  The
-    run list is the list of loaded days (a few hundred at most), held as a
-    literal array; no join is involved.
+    A run on day ``d`` sees rows with ``seen <= batch_ts(d)`` (by default the
+    version's load time).  The run list is the list of loaded days (a few
+    hundred at most), held as a literal array; no join is involved.
     """
     days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
-    visible = F.filter(days, lambda d: X.batch_ts(d) >= F.col("effective_from"))
+    seen = X.col(seen)
+    visible = F.filter(days, lambda d: X.batch_ts(d) >= seen)
     return versions.select("*", F.explode(visible).alias(RUN))
 
 
@@ -105,17 +106,37 @@ def is_bad(as_of: Column, per_run: bool) -> Column:
     return F.coalesce(F.col("min_valid_to") < as_of, F.lit(False)) | F.coalesce(listed, F.lit(False))
 
 
+def _first_use_by_run(reached: DataFrame, run_days: Sequence[dt.date] | None, extra: Sequence[str] = ()) -> DataFrame:
+    """Earliest transaction per passport (and ``extra`` columns), per run when
+    ``run_days`` is given.
+
+    Per run, the minimum over the versions a run can see equals the minimum of
+    per-load-time minima, so the transactions are first reduced to one row per
+    passport and load time and only those small rows are copied to the runs.
+    """
+    if not run_days:
+        return reached.groupBy("passport_num", *extra).agg(F.min("transaction_date").alias("event_dt"))
+    per_load = reached.groupBy("passport_num", "effective_from", *extra).agg(
+        F.min("transaction_date").alias("event_dt")
+    )
+    return (
+        explode_runs(per_load, run_days)
+        .groupBy(RUN, "passport_num", *extra)
+        .agg(F.min("event_dt").alias("event_dt"))
+    )
+
+
 def bad_passport(tx: DataFrame, blacklist: DataFrame, owners: DataFrame, contacts: DataFrame,
-                 as_of: dt.datetime | None = None) -> DataFrame:
-    runs = _runs(tx)
-    at = as_of_column(tx, as_of)
-    first_use = (
-        tx.select(*runs, "card_num", "transaction_date")
+                 as_of: dt.datetime | None = None, run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Rule 1; with ``run_days``, one evaluation per run day (``run_date`` column)."""
+    reached = (
+        tx.select("card_num", "transaction_date", "effective_from")
         .join(owners.select("card_num", "passport_num"), "card_num")
         .where(F.col("passport_num").isNotNull())
-        .groupBy(*runs, "passport_num")
-        .agg(F.min("transaction_date").alias("event_dt"))
     )
+    first_use = _first_use_by_run(reached, run_days)
+    runs = _runs(first_use)
+    at = as_of_column(first_use, as_of)
     flags = bad_passport_flags(contacts, blacklist).withColumnRenamed("passport", "passport_num")
     bad = first_use.join(flags, "passport_num").where(is_bad(at, bool(runs))).select(*runs, "passport_num", "event_dt")
     rows = bad.join(contacts.select("passport_num", "fio", "phone"), "passport_num")
@@ -125,15 +146,20 @@ def bad_passport(tx: DataFrame, blacklist: DataFrame, owners: DataFrame, contact
 # --- rule 2 -----------------------------------------------------------------
 
 def expired_contract(tx: DataFrame, owners: DataFrame, contacts: DataFrame,
-                     as_of: dt.datetime | None = None) -> DataFrame:
-    runs = _runs(tx)
-    at = as_of_column(tx, as_of)
-    first_use = (
-        tx.select(*runs, "card_num", "transaction_date")
+                     as_of: dt.datetime | None = None, run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Rule 2; with ``run_days``, one evaluation per run day (``run_date`` column)."""
+    reached = (
+        tx.select("card_num", "transaction_date", "effective_from")
         .join(owners.select("card_num", "passport_num", "account_valid_to"), "card_num")
-        .where((F.col("account_valid_to") < at) & F.col("passport_num").isNotNull())
+        .where(F.col("passport_num").isNotNull() & F.col("account_valid_to").isNotNull())
+    )
+    per_account = _first_use_by_run(reached, run_days, extra=["account_valid_to"])
+    runs = _runs(per_account)
+    at = as_of_column(per_account, as_of)
+    first_use = (
+        per_account.where(F.col("account_valid_to") < at)
         .groupBy(*runs, "passport_num")
-        .agg(F.min("transaction_date").alias("event_dt"))
+        .agg(F.min("event_dt").alias("event_dt"))
     )
     rows = first_use.join(contacts.select("passport_num", "fio", "phone"), "passport_num")
     return _report(rows, schemas.LABEL_EXPIRED_CONTRACT, at, runs)
@@ -169,15 +195,20 @@ def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHO
 
 
 def city_hop_cards(tx: DataFrame, terminals: DataFrame,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    """Per card (and run): ``event_dt`` of its first hop, cities from every terminal version."""
-    runs = _runs(tx)
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                   run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Per card (and run): ``event_dt`` of its first hop, cities from every terminal version.
+
+    With ``run_days``, a (transaction version, city) row belongs to the runs
+    that can see both the version and the terminal version giving the city.
+    """
     cities = terminal_cities(terminals)
-    joined = tx.select(*runs, "card_num", "transaction_id", "transaction_date", "terminal").join(
+    joined = tx.select("card_num", "transaction_id", "transaction_date", "terminal", "effective_from").join(
         cities, F.col("terminal") == F.col("terminal_id")
     )
-    if runs:
-        joined = joined.where(F.col("seen_from") <= X.batch_ts(F.col(RUN)))
+    if run_days:
+        joined = explode_runs(joined, run_days, F.greatest("effective_from", "seen_from"))
+    runs = _runs(joined)
     joined = joined.select(*runs, "card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"))
     return hop_rows(joined, hot_threshold).groupBy(*runs, "card_num").agg(F.min("transaction_date").alias("event_dt"))
 
@@ -211,10 +242,10 @@ def _card_report(cards: DataFrame, owners: DataFrame, label: str, at: Column, ru
 
 
 def city_hop(tx: DataFrame, terminals: DataFrame, owners: DataFrame, as_of: dt.datetime | None = None,
-             hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    runs = _runs(tx)
-    cards = city_hop_cards(tx, terminals, hot_threshold)
-    return _card_report(cards, owners, schemas.LABEL_CITY_HOP, as_of_column(tx, as_of), runs)
+             hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+             run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    cards = city_hop_cards(tx, terminals, hot_threshold, run_days)
+    return _card_report(cards, owners, schemas.LABEL_CITY_HOP, as_of_column(cards, as_of), _runs(cards))
 
 
 def city_hop_point_in_time(tx: DataFrame, terminals: DataFrame, owners: DataFrame, load_days: Sequence[dt.date],
@@ -272,7 +303,11 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
 
 
 def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None = None,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                   run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    if run_days:
+        tx = explode_runs(tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount",
+                                    "oper_result"), run_days)
     runs = _runs(tx)
     matches = probing_windows(tx, hot_threshold=hot_threshold).select(*runs, "card_num", F.col("last_dt").alias("event_dt"))
     return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), runs)
@@ -282,11 +317,16 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
 
 def all_findings(tx: DataFrame, terminals: DataFrame, blacklist: DataFrame, owners: DataFrame,
                  contacts: DataFrame, as_of: dt.datetime | None = None,
-                 hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    """Bag union of the four rules' rows (one plan; the rules share the scans)."""
+                 hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                 run_days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Bag union of the four rules' rows (one plan; the rules share the scans).
+
+    With ``run_days`` every rule is evaluated once per run day, as of that
+    day's load time and over the versions loaded by then (``run_date`` column).
+    """
     return (
-        bad_passport(tx, blacklist, owners, contacts, as_of)
-        .unionByName(expired_contract(tx, owners, contacts, as_of))
-        .unionByName(city_hop(tx, terminals, owners, as_of, hot_threshold))
-        .unionByName(amount_probing(tx, owners, as_of, hot_threshold))
+        bad_passport(tx, blacklist, owners, contacts, as_of, run_days)
+        .unionByName(expired_contract(tx, owners, contacts, as_of, run_days))
+        .unionByName(city_hop(tx, terminals, owners, as_of, hot_threshold, run_days))
+        .unionByName(amount_probing(tx, owners, as_of, hot_threshold, run_days))
     )
