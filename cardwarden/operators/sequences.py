@@ -103,3 +103,67 @@ def previous_rows(
     )
     combined = rows.select(*keys, *carried, *other, "_b", "_halo").unionByName(halo)
     return lags(combined, keys + ["_b"]).where(~F.col("_halo")).drop("_b", "_halo")
+
+
+def _hot_flag(df: DataFrame, keys: list[str], hot_threshold: int | None) -> DataFrame:
+    if hot_threshold is None:
+        return df.withColumn("_hot", F.lit(False))
+    hot = df.groupBy(*keys).count().where(F.col("count") > hot_threshold).select(*keys, F.lit(True).alias("_hot"))
+    return df.join(hot, keys, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+
+
+def epoch_seconds(ts: str) -> Column:
+    """Seconds since 1970 of a TIMESTAMP_NTZ, independent of the session time zone."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+
+
+def _hour_bucket(ts: Column) -> Column:
+    return F.date_format(ts, "yyyy-MM-dd HH")
+
+
+def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 3600,
+                          hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """``df`` plus ``window_count``: rows of the same key with ``ts`` in
+    ``[ts, ts + seconds)`` (rows with equal times all count).
+
+    Hot keys are split by hour; each hour bucket also receives the next hour's
+    rows as a halo, which covers every forward range of up to an hour.
+    """
+    if seconds > 3600:
+        raise ValueError("forward ranges longer than the one-hour bucket are not supported")
+    keys = list(keys)
+    rows = _hot_flag(df, keys, hot_threshold).withColumn("_s", epoch_seconds(ts))
+    rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
+    halo = rows.where(F.col("_hot")).withColumn(
+        "_b", _hour_bucket(F.col(ts) - F.make_dt_interval(F.lit(0), F.lit(1)))
+    )
+    combined = rows.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
+    w = Window.partitionBy(*keys, "_b").orderBy("_s").rangeBetween(0, seconds - 1)
+    return (
+        combined.withColumn("window_count", F.count(F.lit(1)).over(w))
+        .where(~F.col("_halo"))
+        .drop("_hot", "_s", "_b", "_halo")
+    )
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ts: str,
+                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """``df`` plus ``out``: the maximum of ``value`` over the key's rows up to this
+    one in ``order`` (whose first column is the timestamp ``ts``).
+
+    Hot keys are split by hour: a running maximum inside each bucket, and the
+    maximum of all earlier buckets carried in from a small per-bucket table.
+    """
+    keys = list(keys)
+    rows = _hot_flag(df, keys, hot_threshold)
+    rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_local", F.max(value).over(inside))
+    per_bucket = rows.where(F.col("_hot")).groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_carried"))
+    return (
+        rows.join(carried, keys + ["_b"], "left")
+        .withColumn(out, F.greatest("_local", "_carried"))
+        .drop("_hot", "_b", "_local", "_carried")
+    )

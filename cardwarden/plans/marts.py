@@ -17,7 +17,8 @@ from cardwarden import schemas
 from cardwarden.functions import expressions as X
 from cardwarden.operators import history as H
 from cardwarden.operators.owners import card_owners
-from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, previous_rows
+from cardwarden.operators.sequences import (DEFAULT_HOT_THRESHOLD, epoch_seconds, forward_window_counts,
+                                            previous_rows, running_max)
 from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
 from cardwarden.sources.tables import Inputs
@@ -136,11 +137,10 @@ def card_activity_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """Sessions of each card: a new one starts when the gap exceeds ``gap_minutes``.
 
-    The session start of a row is found without a per-card running window: a
-    row starts a session when its predecessor is more than the gap earlier;
-    each row then takes the latest session start at or before it, which is a
-    range-join-free ``max`` over starts ordered by time (per card, split by
-    hour for hot cards through ``previous_rows``).
+    A row starts a session when its predecessor is more than the gap earlier;
+    each row then takes the latest session start at or before it, a running
+    maximum.  Both steps split hot cards by hour (``previous_rows`` and
+    ``running_max``), so no card is one task.
     """
     seq = previous_rows(
         tx.select("card_num", "transaction_id", "transaction_date", "oper_result", "terminal"),
@@ -159,10 +159,8 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | Non
             F.col("transaction_date"),
         ),
     )
-    w = Window.partitionBy("card_num").orderBy("transaction_date", "transaction_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return starts.withColumn("session_start", F.max("_start").over(w)).drop("_start")
+    return running_max(starts, ["card_num"], ["transaction_date", "transaction_id"], "_start", "session_start",
+                       "transaction_date", hot_threshold).drop("_start")
 
 
 def card_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,22 +180,23 @@ def card_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def card_velocity_hourly_job(spark: SparkSession, tables_dir: str, min_count: int = 6) -> DataFrame:
+def card_velocity_hourly_job(spark: SparkSession, tables_dir: str, min_count: int = 6,
+                             hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """Cards with at least ``min_count`` operations in some [t, t + 60 min) span.
 
-    Count per transaction by a range frame over epoch seconds; the per-card
-    maximum and the earliest start reaching it come from one aggregation.
+    A forward range count per transaction (hot cards split by hour with the
+    next hour as halo), then per card the maximum and the earliest start
+    reaching it, in one aggregation.
     """
     tx = current_transactions(Loaded(spark, tables_dir)).where(F.col("card_num").isNotNull())
-    secs = F.unix_timestamp(F.col("transaction_date").cast("timestamp"))
-    w = Window.partitionBy("card_num").orderBy(secs).rangeBetween(0, 3599)
-    counted = tx.select("card_num", "transaction_date", F.count(F.lit(1)).over(w).alias("n"))
-    agg = counted.groupBy("card_num").agg(F.max("n").alias("max_count"))
-    starts = counted.join(agg, "card_num").where(F.col("n") == F.col("max_count")).groupBy("card_num", "max_count").agg(
-        F.min("transaction_date").alias("window_start")
-    )
-    return starts.where(F.col("max_count") >= min_count).select(
-        "card_num", F.col("max_count").cast("bigint").alias("max_count"), "window_start"
+    counted = forward_window_counts(tx.select("card_num", "transaction_date"), ["card_num"], "transaction_date",
+                                    3600, hot_threshold)
+    best = counted.groupBy("card_num").agg(
+        F.max(F.struct(F.col("window_count"), -epoch_seconds("transaction_date"), F.col("transaction_date"))).alias("b")
+    )
+    return best.where(F.col("b.window_count") >= min_count).select(
+        "card_num", F.col("b.window_count").cast("bigint").alias("max_count"),
+        F.col("b.transaction_date").alias("window_start"),
     )
 
 

@@ -161,3 +161,22 @@ def test_previous_rows_split_equals_plain_window(spark):
     a = plain.join(uniq, ["card", "tid"]).select(*cols)
     b = split.join(uniq, ["card", "tid"]).select(*cols)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_forward_counts_and_running_max_split_equal_plain(spark):
+    from cardwarden.operators.sequences import forward_window_counts, running_max
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for n in range(2000):
+        card = "HOT" if n % 2 else f"C{rng.randrange(30)}"
+        when = base + dt.timedelta(seconds=rng.randrange(3 * 24 * 3600))
+        rows.append((card, when, f"{n:06d}", when if rng.random() < 0.1 else None))
+    df = spark.createDataFrame(rows, "card string, t timestamp_ntz, id string, v timestamp_ntz")
+    a = forward_window_counts(df, ["card"], "t", 3600, hot_threshold=None)
+    b = forward_window_counts(df, ["card"], "t", 3600, hot_threshold=50)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    a = running_max(df, ["card"], ["t", "id"], "v", "m", "t", hot_threshold=None)
+    b = running_max(df, ["card"], ["t", "id"], "v", "m", "t", hot_threshold=50)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
