@@ -147,7 +147,7 @@ def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds:
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ts: str,
-                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, nulls_last: Sequence[str] = ()) -> DataFrame:
     """``df`` plus ``out``: the maximum of ``value`` over the key's rows up to this
     one in ``order`` (whose first column is the timestamp ``ts``).
 
@@ -157,7 +157,8 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     keys = list(keys)
     rows = _hot_flag(df, keys, hot_threshold)
     rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
-    inside = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*keys, "_b").orderBy(*_sort_cols(order, nulls_last)).rowsBetween(
+        Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.max(value).over(inside))
     per_bucket = rows.where(F.col("_hot")).groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -32,12 +32,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
-from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, previous_rows
+from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, previous_rows, running_max
 
 RUN = "run_date"
 
@@ -66,6 +66,32 @@ def explode_runs(versions: DataFrame, run_days: Sequence[dt.date], seen: Column
     return versions.select("*", F.explode(visible).alias(RUN))
 
 
+def first_run(seen: Column, run_days: Sequence[dt.date]) -> Column:
+    """The earliest run day whose load time can see a row loaded at ``seen``."""
+    days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
+    return F.array_min(F.filter(days, lambda d: X.batch_ts(d) >= seen))
+
+
+def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls_last: Sequence[str] = (),
+                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Split rows into cards whose load times never decrease along ``order`` and the rest.
+
+    For an in-order card, the rows a run sees are a prefix of its full
+    sequence, so a pattern over consecutive rows exists from the run that sees
+    its last row onwards and never goes away: one evaluation over the full
+    sequence gives every run's result.  Only the other cards (late rows,
+    corrections) need one evaluation per run.
+    """
+    flagged = running_max(rows, ["card_num"], list(order), seen, "_seen_max", order[0], hot_threshold,
+                          nulls_last=nulls_last)
+    late_cards = (
+        flagged.where(F.col(seen) < F.col("_seen_max")).select("card_num").distinct()
+    )
+    in_order = rows.join(late_cards, "card_num", "left_anti")
+    out_of_order = rows.join(late_cards, "card_num", "left_semi")
+    return in_order, out_of_order
+
+
 def _report(df: DataFrame, label: str, as_of: Column, runs: list[str]) -> DataFrame:
     return df.select(
         *runs,
@@ -173,13 +199,18 @@ def terminal_cities(terminals: DataFrame) -> DataFrame:
     return terminals.groupBy("terminal_id", "terminal_city").agg(F.min("effective_from").alias("seen_from"))
 
 
-def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    """Transaction rows with a city that are hops: ``[run], card_num, transaction_date, ...``."""
+def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+             extra: Sequence[str] = ()) -> DataFrame:
+    """Transaction rows with a city that are hops: ``[run], card_num, transaction_date, ...``.
+
+    ``extra`` columns are carried along and break ties in the order last (rows
+    tied on time, id and city give the same hops in any order).
+    """
     runs = _runs(tx_city)
     seq = previous_rows(
-        tx_city.select(*runs, "card_num", "transaction_id", "transaction_date", "city"),
+        tx_city.select(*runs, "card_num", "transaction_id", "transaction_date", "city", *extra),
         keys=runs + ["card_num"],
-        order=["transaction_date", "transaction_id", "city"],
+        order=["transaction_date", "transaction_id", "city", *extra],
         nulls_last=["city"],
         fields=["transaction_date", "city"],
         k=1,
@@ -206,11 +237,28 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
     joined = tx.select("card_num", "transaction_id", "transaction_date", "terminal", "effective_from").join(
         cities, F.col("terminal") == F.col("terminal_id")
     )
-    if run_days:
-        joined = explode_runs(joined, run_days, F.greatest("effective_from", "seen_from"))
-    runs = _runs(joined)
-    joined = joined.select(*runs, "card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"))
-    return hop_rows(joined, hot_threshold).groupBy(*runs, "card_num").agg(F.min("transaction_date").alias("event_dt"))
+    if not run_days:
+        joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"))
+        return hop_rows(joined, hot_threshold).groupBy("card_num").agg(F.min("transaction_date").alias("event_dt"))
+
+    # A (transaction version, city) row is visible once both it and the city are loaded.
+    joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"),
+                           F.greatest("effective_from", "seen_from").alias("seen"))
+    in_order, out_of_order = split_in_order_cards(
+        joined, ["transaction_date", "transaction_id", "city", "seen"], "seen", nulls_last=["city"],
+        hot_threshold=hot_threshold)
+    # In-order cards: a hop exists from the run that sees its later row; the
+    # card's finding at a run is the earliest hop seen so far.
+    hops = hop_rows(in_order, hot_threshold, extra=["seen"]).select(
+        "card_num", "transaction_date", first_run(F.col("seen"), run_days).alias(RUN))
+    per_run = hops.where(F.col(RUN).isNotNull()).groupBy("card_num", RUN).agg(
+        F.min("transaction_date").alias("_m"))
+    so_far = Window.partitionBy("card_num").orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
+    steady = per_run.select(RUN, "card_num", F.min("_m").over(so_far).alias("event_dt"))
+    # Other cards: one evaluation per run that sees the rows.
+    copied = explode_runs(out_of_order, run_days, "seen").drop("seen")
+    moving = hop_rows(copied, hot_threshold).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
+    return steady.unionByName(moving)
 
 
 def point_in_time_cities(tx: DataFrame, terminals: DataFrame, load_days: Sequence[dt.date]) -> DataFrame:
@@ -261,7 +309,7 @@ def city_hop_point_in_time(tx: DataFrame, terminals: DataFrame, owners: DataFram
 # --- rule 4 -----------------------------------------------------------------
 
 def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes: int = 20,
-                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, extra: Sequence[str] = ()) -> DataFrame:
     """Four consecutive rows of a card (transaction-id text order, then load
     time) reading REJECT, REJECT, REJECT, SUCCESS with strictly falling amounts
     and the last earlier than the first plus ``max_minutes`` (and, for near
@@ -271,7 +319,8 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
     """
     runs = _runs(tx)
     seq = previous_rows(
-        tx.select(*runs, "card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result"),
+        tx.select(*runs, "card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result",
+                  *[c for c in extra if c != "effective_from"]),
         keys=runs + ["card_num"],
         order=["transaction_id", "effective_from"],
         fields=["transaction_id", "transaction_date", "amount", "oper_result"],
@@ -295,6 +344,7 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
     return seq.where(cond).select(
         *runs,
         "card_num",
+        *extra,
         c("prev3_transaction_id").alias("first_id"),
         c("transaction_id").alias("last_id"),
         c("prev3_transaction_date").alias("first_dt"),
@@ -305,12 +355,20 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
 def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None = None,
                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
                    run_days: Sequence[dt.date] | None = None) -> DataFrame:
-    if run_days:
-        tx = explode_runs(tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount",
-                                    "oper_result"), run_days)
-    runs = _runs(tx)
-    matches = probing_windows(tx, hot_threshold=hot_threshold).select(*runs, "card_num", F.col("last_dt").alias("event_dt"))
-    return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), runs)
+    if not run_days:
+        matches = probing_windows(tx, hot_threshold=hot_threshold).select("card_num", F.col("last_dt").alias("event_dt"))
+        return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), [])
+    rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
+    in_order, out_of_order = split_in_order_cards(rows, ["transaction_id", "effective_from"], "effective_from",
+                                                  hot_threshold=hot_threshold)
+    # In-order cards: a match exists from the run that loads its last row.
+    steady = probing_windows(in_order, hot_threshold=hot_threshold, extra=["effective_from"]).select(
+        first_run(F.col("effective_from"), run_days).alias(RUN), "card_num", F.col("last_dt").alias("event_dt")
+    ).where(F.col(RUN).isNotNull())
+    moving = probing_windows(explode_runs(out_of_order, run_days), hot_threshold=hot_threshold).select(
+        RUN, "card_num", F.col("last_dt").alias("event_dt"))
+    matches = steady.unionByName(moving)
+    return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, X.batch_ts(F.col(RUN)), [RUN])
 
 
 # --- all rules ----------------------------------------------------------------
