@@ -29,6 +29,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_THRESHOLD = 1_000_000
+# Largest hot-key list brought to the driver; beyond it the flag is a join.
+MAX_LISTED_HOT_KEYS = 100_000
+
+
+def find_hot_keys(df: DataFrame, key: str, hot_threshold: int | None) -> list | None:
+    """Keys with more than ``hot_threshold`` rows, as a driver-side list.
+
+    At most ``rows / hot_threshold`` keys qualify, so the list is small; it is
+    returned only when it has at most ``MAX_LISTED_HOT_KEYS`` entries (None
+    otherwise, and callers fall back to a join).  An empty list means no key
+    needs splitting and plain windows are used.
+    """
+    if hot_threshold is None:
+        return []
+    hot = (df.groupBy(key).count().where(F.col("count") > hot_threshold).select(key)
+           .limit(MAX_LISTED_HOT_KEYS + 1).collect())
+    if len(hot) > MAX_LISTED_HOT_KEYS:
+        return None
+    return [r[0] for r in hot]
 
 
 def _sort_cols(order: Sequence[str], nulls_last: Sequence[str]) -> list[Column]:
@@ -44,9 +63,13 @@ def previous_rows(
     bucket: Column | None = None,
     nulls_last: Sequence[str] = (),
     hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """``df`` plus ``prev{i}_{f}`` for i in 1..k and f in ``fields``.
 
+    ``hot_keys``, when given, lists the values of the last key column to split
+    (see ``find_hot_keys``); otherwise hot keys are found with an aggregation.
+
     ``prev{i}_{f}`` is ``f`` of the i-th row before this one within its key,
     ordered ascending by ``order`` (NULLs first unless listed in
     ``nulls_last``); NULL when there are fewer than i predecessors.  Ties in the
@@ -61,14 +84,11 @@ def previous_rows(
             "*", *[F.lag(f, i).over(w).alias(f"prev{i}_{f}") for i in range(1, k + 1) for f in fields]
         )
 
-    if bucket is None or hot_threshold is None:
+    if bucket is None or hot_threshold is None or hot_keys == []:
         return lags(df, keys)
 
-    hot = (
-        df.groupBy(*keys).count().where(F.col("count") > hot_threshold).select(*keys, F.lit(True).alias("_hot"))
-    )
     rows = (
-        df.join(hot, keys, "left")
+        _hot_flag(df, keys, hot_threshold, hot_keys)
         .withColumn("_b", F.when(F.col("_hot"), bucket.cast("string")).otherwise(F.lit("")))
         .withColumn("_halo", F.lit(False))
         .drop("_hot")
@@ -105,9 +125,11 @@ def previous_rows(
     return lags(combined, keys + ["_b"]).where(~F.col("_halo")).drop("_b", "_halo")
 
 
-def _hot_flag(df: DataFrame, keys: list[str], hot_threshold: int | None) -> DataFrame:
-    if hot_threshold is None:
+def _hot_flag(df: DataFrame, keys: list[str], hot_threshold: int | None, hot_keys: list | None = None) -> DataFrame:
+    if hot_threshold is None or hot_keys == []:
         return df.withColumn("_hot", F.lit(False))
+    if hot_keys is not None:
+        return df.withColumn("_hot", F.col(keys[-1]).isin(hot_keys))
     hot = df.groupBy(*keys).count().where(F.col("count") > hot_threshold).select(*keys, F.lit(True).alias("_hot"))
     return df.join(hot, keys, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
 
@@ -122,7 +144,7 @@ def _hour_bucket(ts: Column) -> Column:
 
 
 def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 3600,
-                          hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                          hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, hot_keys: list | None = None) -> DataFrame:
     """``df`` plus ``window_count``: rows of the same key with ``ts`` in
     ``[ts, ts + seconds)`` (rows with equal times all count).
 
@@ -132,7 +154,10 @@ def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds:
     if seconds > 3600:
         raise ValueError("forward ranges longer than the one-hour bucket are not supported")
     keys = list(keys)
-    rows = _hot_flag(df, keys, hot_threshold).withColumn("_s", epoch_seconds(ts))
+    if hot_threshold is None or hot_keys == []:
+        w = Window.partitionBy(*keys).orderBy(epoch_seconds(ts)).rangeBetween(0, seconds - 1)
+        return df.withColumn("window_count", F.count(F.lit(1)).over(w))
+    rows = _hot_flag(df, keys, hot_threshold, hot_keys).withColumn("_s", epoch_seconds(ts))
     rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
     halo = rows.where(F.col("_hot")).withColumn(
         "_b", _hour_bucket(F.col(ts) - F.make_dt_interval(F.lit(0), F.lit(1)))
@@ -147,7 +172,8 @@ def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds:
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ts: str,
-                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, nulls_last: Sequence[str] = ()) -> DataFrame:
+                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, nulls_last: Sequence[str] = (),
+                hot_keys: list | None = None) -> DataFrame:
     """``df`` plus ``out``: the maximum of ``value`` over the key's rows up to this
     one in ``order`` (whose first column is the timestamp ``ts``).
 
@@ -155,7 +181,11 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     maximum of all earlier buckets carried in from a small per-bucket table.
     """
     keys = list(keys)
-    rows = _hot_flag(df, keys, hot_threshold)
+    if hot_threshold is None or hot_keys == []:
+        w = Window.partitionBy(*keys).orderBy(*_sort_cols(order, nulls_last)).rowsBetween(
+            Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.max(value).over(w))
+    rows = _hot_flag(df, keys, hot_threshold, hot_keys)
     rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
     inside = Window.partitionBy(*keys, "_b").orderBy(*_sort_cols(order, nulls_last)).rowsBetween(
         Window.unboundedPreceding, 0)

@@ -17,8 +17,8 @@ from cardwarden import schemas
 from cardwarden.functions import expressions as X
 from cardwarden.operators import history as H
 from cardwarden.operators.owners import card_owners
-from cardwarden.operators.sequences import (DEFAULT_HOT_THRESHOLD, epoch_seconds, forward_window_counts,
-                                            previous_rows, running_max)
+from cardwarden.operators.sequences import (DEFAULT_HOT_THRESHOLD, epoch_seconds, find_hot_keys,
+                                            forward_window_counts, previous_rows, running_max)
 from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
 from cardwarden.sources.tables import Inputs
@@ -142,6 +142,7 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | Non
     maximum.  Both steps split hot cards by hour (``previous_rows`` and
     ``running_max``), so no card is one task.
     """
+    hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
     seq = previous_rows(
         tx.select("card_num", "transaction_id", "transaction_date", "oper_result", "terminal"),
         keys=["card_num"],
@@ -150,6 +151,7 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | Non
         k=1,
         bucket=F.date_format("transaction_date", "yyyy-MM-dd HH"),
         hot_threshold=hot_threshold,
+        hot_keys=hot_keys,
     )
     starts = seq.withColumn(
         "_start",
@@ -160,7 +162,7 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | Non
         ),
     )
     return running_max(starts, ["card_num"], ["transaction_date", "transaction_id"], "_start", "session_start",
-                       "transaction_date", hot_threshold).drop("_start")
+                       "transaction_date", hot_threshold, hot_keys=hot_keys).drop("_start")
 
 
 def card_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +192,7 @@ def card_velocity_hourly_job(spark: SparkSession, tables_dir: str, min_count: in
     """
     tx = current_transactions(Loaded(spark, tables_dir)).where(F.col("card_num").isNotNull())
     counted = forward_window_counts(tx.select("card_num", "transaction_date"), ["card_num"], "transaction_date",
-                                    3600, hot_threshold)
+                                    3600, hot_threshold, find_hot_keys(tx, "card_num", hot_threshold))
     best = counted.groupBy("card_num").agg(
         F.max(F.struct(F.col("window_count"), -epoch_seconds("transaction_date"), F.col("transaction_date"))).alias("b")
     )

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
-from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, previous_rows, running_max
+from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, previous_rows, running_max
 
 RUN = "run_date"
 
@@ -73,7 +73,8 @@ def first_run(seen: Column, run_days: Sequence[dt.date]) -> Column:
 
 
 def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls_last: Sequence[str] = (),
-                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                         hot_keys: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into cards whose load times never decrease along ``order`` and the rest.
 
     For an in-order card, the rows a run sees are a prefix of its full
@@ -83,7 +84,7 @@ def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls
     corrections) need one evaluation per run.
     """
     flagged = running_max(rows, ["card_num"], list(order), seen, "_seen_max", order[0], hot_threshold,
-                          nulls_last=nulls_last)
+                          nulls_last=nulls_last, hot_keys=hot_keys)
     late_cards = (
         flagged.where(F.col(seen) < F.col("_seen_max")).select("card_num").distinct()
     )
@@ -200,7 +201,7 @@ def terminal_cities(terminals: DataFrame) -> DataFrame:
 
 
 def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-             extra: Sequence[str] = ()) -> DataFrame:
+             extra: Sequence[str] = (), hot_keys: list | None = None) -> DataFrame:
     """Transaction rows with a city that are hops: ``[run], card_num, transaction_date, ...``.
 
     ``extra`` columns are carried along and break ties in the order last (rows
@@ -216,6 +217,7 @@ def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHO
         k=1,
         bucket=F.date_format("transaction_date", "yyyy-MM-dd HH"),
         hot_threshold=hot_threshold,
+        hot_keys=hot_keys,
     )
     return seq.where(
         F.col("city").isNotNull()
@@ -227,29 +229,32 @@ def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHO
 
 def city_hop_cards(tx: DataFrame, terminals: DataFrame,
                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                   run_days: Sequence[dt.date] | None = None) -> DataFrame:
+                   run_days: Sequence[dt.date] | None = None, hot_keys: list | None = None) -> DataFrame:
     """Per card (and run): ``event_dt`` of its first hop, cities from every terminal version.
 
     With ``run_days``, a (transaction version, city) row belongs to the runs
     that can see both the version and the terminal version giving the city.
     """
+    if hot_keys is None:
+        hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
     cities = terminal_cities(terminals)
     joined = tx.select("card_num", "transaction_id", "transaction_date", "terminal", "effective_from").join(
         cities, F.col("terminal") == F.col("terminal_id")
     )
     if not run_days:
         joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"))
-        return hop_rows(joined, hot_threshold).groupBy("card_num").agg(F.min("transaction_date").alias("event_dt"))
+        return hop_rows(joined, hot_threshold, hot_keys=hot_keys).groupBy("card_num").agg(
+            F.min("transaction_date").alias("event_dt"))
 
     # A (transaction version, city) row is visible once both it and the city are loaded.
     joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"),
                            F.greatest("effective_from", "seen_from").alias("seen"))
     in_order, out_of_order = split_in_order_cards(
         joined, ["transaction_date", "transaction_id", "city", "seen"], "seen", nulls_last=["city"],
-        hot_threshold=hot_threshold)
+        hot_threshold=hot_threshold, hot_keys=hot_keys)
     # In-order cards: a hop exists from the run that sees its later row; the
     # card's finding at a run is the earliest hop seen so far.
-    hops = hop_rows(in_order, hot_threshold, extra=["seen"]).select(
+    hops = hop_rows(in_order, hot_threshold, extra=["seen"], hot_keys=hot_keys).select(
         "card_num", "transaction_date", first_run(F.col("seen"), run_days).alias(RUN))
     per_run = hops.where(F.col(RUN).isNotNull()).groupBy("card_num", RUN).agg(
         F.min("transaction_date").alias("_m"))
@@ -257,7 +262,7 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
     steady = per_run.select(RUN, "card_num", F.min("_m").over(so_far).alias("event_dt"))
     # Other cards: one evaluation per run that sees the rows.
     copied = explode_runs(out_of_order, run_days, "seen").drop("seen")
-    moving = hop_rows(copied, hot_threshold).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
+    moving = hop_rows(copied, hot_threshold, hot_keys=hot_keys).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
     return steady.unionByName(moving)
 
 
@@ -291,8 +296,8 @@ def _card_report(cards: DataFrame, owners: DataFrame, label: str, at: Column, ru
 
 def city_hop(tx: DataFrame, terminals: DataFrame, owners: DataFrame, as_of: dt.datetime | None = None,
              hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-             run_days: Sequence[dt.date] | None = None) -> DataFrame:
-    cards = city_hop_cards(tx, terminals, hot_threshold, run_days)
+             run_days: Sequence[dt.date] | None = None, hot_keys: list | None = None) -> DataFrame:
+    cards = city_hop_cards(tx, terminals, hot_threshold, run_days, hot_keys)
     return _card_report(cards, owners, schemas.LABEL_CITY_HOP, as_of_column(cards, as_of), _runs(cards))
 
 
@@ -300,7 +305,9 @@ def city_hop_point_in_time(tx: DataFrame, terminals: DataFrame, owners: DataFram
                            as_of: dt.datetime | None = None,
                            hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     runs = _runs(tx)
-    cards = hop_rows(point_in_time_cities(tx, terminals, load_days), hot_threshold).groupBy(*runs, "card_num").agg(
+    hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
+    cards = hop_rows(point_in_time_cities(tx, terminals, load_days), hot_threshold, hot_keys=hot_keys).groupBy(
+        *runs, "card_num").agg(
         F.min("transaction_date").alias("event_dt")
     )
     return _card_report(cards, owners, schemas.LABEL_CITY_HOP, as_of_column(tx, as_of), runs)
@@ -309,7 +316,8 @@ def city_hop_point_in_time(tx: DataFrame, terminals: DataFrame, owners: DataFram
 # --- rule 4 -----------------------------------------------------------------
 
 def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes: int = 20,
-                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, extra: Sequence[str] = ()) -> DataFrame:
+                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, extra: Sequence[str] = (),
+                    hot_keys: list | None = None) -> DataFrame:
     """Four consecutive rows of a card (transaction-id text order, then load
     time) reading REJECT, REJECT, REJECT, SUCCESS with strictly falling amounts
     and the last earlier than the first plus ``max_minutes`` (and, for near
@@ -327,6 +335,7 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
         k=3,
         bucket=F.substring("transaction_id", 1, 8),
         hot_threshold=hot_threshold,
+        hot_keys=hot_keys,
     )
     c = F.col
     cond = (
@@ -354,18 +363,23 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
 
 def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None = None,
                    hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                   run_days: Sequence[dt.date] | None = None) -> DataFrame:
+                   run_days: Sequence[dt.date] | None = None, hot_keys: list | None = None) -> DataFrame:
+    if hot_keys is None:
+        hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
     if not run_days:
-        matches = probing_windows(tx, hot_threshold=hot_threshold).select("card_num", F.col("last_dt").alias("event_dt"))
+        matches = probing_windows(tx, hot_threshold=hot_threshold, hot_keys=hot_keys).select(
+            "card_num", F.col("last_dt").alias("event_dt"))
         return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), [])
     rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
     in_order, out_of_order = split_in_order_cards(rows, ["transaction_id", "effective_from"], "effective_from",
-                                                  hot_threshold=hot_threshold)
+                                                  hot_threshold=hot_threshold, hot_keys=hot_keys)
     # In-order cards: a match exists from the run that loads its last row.
-    steady = probing_windows(in_order, hot_threshold=hot_threshold, extra=["effective_from"]).select(
+    steady = probing_windows(in_order, hot_threshold=hot_threshold, extra=["effective_from"],
+                             hot_keys=hot_keys).select(
         first_run(F.col("effective_from"), run_days).alias(RUN), "card_num", F.col("last_dt").alias("event_dt")
     ).where(F.col(RUN).isNotNull())
-    moving = probing_windows(explode_runs(out_of_order, run_days), hot_threshold=hot_threshold).select(
+    moving = probing_windows(explode_runs(out_of_order, run_days), hot_threshold=hot_threshold,
+                             hot_keys=hot_keys).select(
         RUN, "card_num", F.col("last_dt").alias("event_dt"))
     matches = steady.unionByName(moving)
     return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, X.batch_ts(F.col(RUN)), [RUN])
@@ -382,9 +396,10 @@ def all_findings(tx: DataFrame, terminals: DataFrame, blacklist: DataFrame, owne
     With ``run_days`` every rule is evaluated once per run day, as of that
     day's load time and over the versions loaded by then (``run_date`` column).
     """
+    hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
     return (
         bad_passport(tx, blacklist, owners, contacts, as_of, run_days)
         .unionByName(expired_contract(tx, owners, contacts, as_of, run_days))
-        .unionByName(city_hop(tx, terminals, owners, as_of, hot_threshold, run_days))
-        .unionByName(amount_probing(tx, owners, as_of, hot_threshold, run_days))
+        .unionByName(city_hop(tx, terminals, owners, as_of, hot_threshold, run_days, hot_keys))
+        .unionByName(amount_probing(tx, owners, as_of, hot_threshold, run_days, hot_keys))
     )
