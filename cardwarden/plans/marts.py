@@ -202,21 +202,32 @@ def card_velocity_hourly_job(spark: SparkSession, tables_dir: str, min_count: in
     )
 
 
+def exact_median_by(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values when
+    the count is even).
+
+    Rows are first reduced to ``(key, value, count)`` with map-side partial
+    aggregation, and ``percentile`` then weighs each distinct value by its
+    count, so a key's buffer holds its distinct values, not its rows.
+    """
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_freq"))
+    return counted.groupBy(key).agg(
+        F.sum("_freq").alias("n"), F.percentile(F.col(value), F.lit(0.5), F.col("_freq")).alias(out)
+    )
+
+
 def amount_outlier_scores_job(spark: SparkSession, tables_dir: str, min_rows: int = 10,
                               threshold: float = 5.0) -> DataFrame:
     """Transactions whose robust z-score against their card's own amounts exceeds 5.
 
-    The exact median and median absolute deviation of each card come from
-    ``percentile`` (exact, interpolating the two middle values).
+    Median and median absolute deviation per card are exact (``exact_median_by``).
     """
     tx = current_transactions(Loaded(spark, tables_dir)).where(
         F.col("card_num").isNotNull() & F.col("amount").isNotNull()
     ).select("transaction_id", "card_num", F.col("amount").cast("double").alias("amount"))
-    med = tx.groupBy("card_num").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("amount", 0.5).alias("card_median")
-    ).where(F.col("n") >= min_rows)
-    dev = tx.join(med, "card_num")
-    mad = dev.groupBy("card_num").agg(F.percentile(F.abs(F.col("amount") - F.col("card_median")), 0.5).alias("mad"))
+    med = exact_median_by(tx, "card_num", "amount", "card_median").where(F.col("n") >= min_rows).drop("n")
+    dev = tx.join(med, "card_num").withColumn("_dev", F.abs(F.col("amount") - F.col("card_median")))
+    mad = exact_median_by(dev, "card_num", "_dev", "mad").drop("n")
     scored = dev.join(mad, "card_num").where(F.col("mad") > 0).withColumn(
         "robust_z", (F.col("amount") - F.col("card_median")) / (F.lit(1.4826) * F.col("mad"))
     )

@@ -94,3 +94,15 @@ def test_file_date_is_strict(spark):
     got = [r.d for r in df.select(X.file_date("f", "transactions").alias("d")).collect()]
     assert got[0] is not None and got[1:] == [None, None, None]
 
+
+
+def test_exact_median_by_matches_python(spark):
+    import random
+    import statistics
+
+    rng = random.Random(3)
+    rows = [(f"c{rng.randrange(5)}", float(rng.randrange(50))) for _ in range(400)]
+    got = {r.k: r.m for r in marts.exact_median_by(spark.createDataFrame(rows, "k string, v double"), "k", "v", "m")
+           .collect()}
+    for k in got:
+        assert got[k] == statistics.median([v for kk, v in rows if kk == k])
