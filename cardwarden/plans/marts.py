@@ -484,7 +484,7 @@ def duplicate_client_candidates_job(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
-# --- reference SQL (DuckDB dialect) for the bank-only jobs -------------------------
+# --- the same results as SQL (DuckDB dialect), used to test the bank-only jobs ----
 
 CARD_OWNERS_SQL = """
 SELECT rtrim(c.card_num, ' ') AS card_num, a.account, cl.client_id, cl.passport_num,

@@ -123,7 +123,7 @@ def batch_manifest_job(spark, tables_dir: str) -> DataFrame:
     return batch_manifest(Inputs(spark, tables_dir).landing_files)
 
 
-# Reference SQL (DuckDB dialect) of ``batch_manifest`` over the listing table.
+# ``batch_manifest`` as SQL (DuckDB dialect) over the listing table, used in tests.
 BATCH_MANIFEST_SQL = r"""
 WITH f AS (
   SELECT path, modified_at,
