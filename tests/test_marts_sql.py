@@ -13,7 +13,61 @@ from cardwarden.sources.tables import table_path
 OPEN = "TIMESTAMP '2999-12-31 23:59:59'"
 CUR = f"(SELECT * FROM transaction_history WHERE effective_to = {OPEN})"
 
+AS_OF = "TIMESTAMP '2026-03-31 00:00:00'"
+CHAIN = """(SELECT rtrim(c.card_num, ' ') AS card_num, cl.passport_num
+           FROM bank_cards c JOIN bank_accounts a ON c.account = a.account
+           JOIN bank_clients cl ON a.client = cl.client_id)"""
+
 CASES = {
+    "bad_passports": (marts.bad_passports_job, f"""
+        WITH e AS (SELECT passport_num AS passport, coalesce(bool_or(passport_valid_to < {AS_OF}), false) AS expired
+                   FROM bank_clients WHERE passport_num IS NOT NULL GROUP BY 1),
+             b AS (SELECT DISTINCT passport FROM blacklist_history WHERE deleted_flg = 0 AND passport IS NOT NULL)
+        SELECT coalesce(e.passport, b.passport) AS passport, coalesce(e.expired, false) AS expired,
+               b.passport IS NOT NULL AS blacklisted
+        FROM e FULL JOIN b ON e.passport = b.passport WHERE coalesce(e.expired, false) OR b.passport IS NOT NULL"""),
+    "passport_first_use": (marts.passport_first_use_job, f"""
+        WITH o AS (SELECT DISTINCT * FROM {CHAIN} WHERE passport_num IS NOT NULL)
+        SELECT o.passport_num AS passport, min(t.transaction_date) AS first_dt, max(t.transaction_date) AS last_dt,
+               count(DISTINCT (t.transaction_id, t.effective_from)) AS n_versions,
+               count(DISTINCT t.card_num) AS n_cards
+        FROM transaction_history t JOIN o ON t.card_num = o.card_num WHERE t.deleted_flg = 0 GROUP BY 1"""),
+    "blacklisted_card_activity": (marts.blacklisted_card_activity_job, f"""
+        WITH l AS (SELECT passport, min(passport_date) AS listed_date FROM blacklist_history
+                   WHERE deleted_flg = 0 AND passport_date IS NOT NULL GROUP BY 1)
+        SELECT DISTINCT t.transaction_id, t.transaction_date, t.amount, t.card_num, o.passport_num AS passport,
+               l.listed_date
+        FROM {CUR} t JOIN {CHAIN} o ON t.card_num = o.card_num JOIN l ON l.passport = o.passport_num
+        WHERE l.listed_date <= t.transaction_date"""),
+    "expired_accounts_in_use": (marts.expired_accounts_in_use_job, f"""
+        WITH x AS (SELECT DISTINCT a.account, a.valid_to, t.transaction_id, t.transaction_date, t.amount
+                   FROM bank_accounts a JOIN bank_cards c ON c.account = a.account
+                   JOIN {CUR} t ON t.card_num = rtrim(c.card_num, ' ')
+                   WHERE a.valid_to < {AS_OF} AND t.transaction_date > a.valid_to)
+        SELECT account, valid_to, count(*) AS n_after, min(transaction_date) AS first_after,
+               max(transaction_date) AS last_after, sum(amount) AS amount_after FROM x GROUP BY 1, 2"""),
+    "city_hourly_volume": (marts.city_hourly_volume_job, f"""
+        WITH term AS (SELECT terminal_id, terminal_city FROM terminal_history WHERE deleted_flg = 0
+                      AND effective_from <= {AS_OF} AND {AS_OF} <= effective_to AND terminal_city IS NOT NULL)
+        SELECT term.terminal_city AS city, date_trunc('hour', t.transaction_date) AS hour_start,
+               count(*) AS n_transactions, sum(t.amount) AS total_amount
+        FROM {CUR} t JOIN term ON t.terminal = term.terminal_id GROUP BY 1, 2"""),
+    "card_activity_sessions": (marts.card_activity_sessions_job, f"""
+        WITH s AS (SELECT *, CASE WHEN lag(transaction_date) OVER w IS NULL
+                                   OR transaction_date > lag(transaction_date) OVER w + INTERVAL 30 MINUTE
+                              THEN 1 ELSE 0 END AS st
+                   FROM {CUR} WHERE card_num IS NOT NULL
+                   WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)),
+             g AS (SELECT *, sum(st) OVER (PARTITION BY card_num ORDER BY transaction_date, transaction_id
+                                           ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+        SELECT card_num, min(transaction_date) AS session_start, max(transaction_date) AS session_end,
+               count(*) AS n_transactions, count(*) FILTER (WHERE oper_result = 'REJECT') AS n_rejects,
+               count(DISTINCT terminal) AS n_terminals
+        FROM g GROUP BY card_num, sid HAVING count(*) >= 3"""),
+    "reject_rate_by_terminal": (marts.reject_rate_by_terminal_job, f"""
+        SELECT terminal, count(*) AS n_transactions, count(*) FILTER (WHERE oper_result = 'REJECT') AS n_rejects,
+               count(*) FILTER (WHERE oper_result = 'REJECT') / count(*) AS reject_rate
+        FROM {CUR} WHERE terminal IS NOT NULL GROUP BY 1 HAVING count(*) >= 20"""),
     "daily_transaction_summary": (marts.daily_transaction_summary_job, f"""
         SELECT CAST(transaction_date AS DATE) AS tx_date, oper_type, oper_result, count(*) AS n_transactions,
                sum(amount) AS total_amount, count(DISTINCT card_num) AS n_cards
