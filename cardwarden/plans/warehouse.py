@@ -2,6 +2,7 @@
 
 Layout under the warehouse root (Parquet, partitioned by business day):
 
+* ``classified/<entity>/batch_date=...`` raw rows with typed columns and reason
 * ``staged/<entity>/batch_date=...``   typed rows of each loaded day
 * ``quarantine/batch_date=...``        rejected raw rows with their reason
 * ``versions/<entity>/batch_date=...`` SCD2 versions opened that day (append-only
@@ -130,11 +131,15 @@ class Warehouse:
         day_lits = [F.lit(d) for d in days]
         counts = []
         for entity in schemas.ENTITIES:
-            classified = S.classify_rows(inputs.raw(entity), entity).where(F.col("batch_date").isin(*day_lits))
-            staged = S.stage(classified, entity)
-            self._write(staged.drop("file_name"), "batch_date", "staged", entity.name)
-            self._write(S.quarantine(classified, entity).drop("entity").withColumn("entity", F.lit(entity.name)),
-                        "batch_date", "quarantine", entity.name)
+            # Validate once: the classified raw rows (typed columns plus reason)
+            # are the day's staging layer; everything else reads them back.
+            self._write(
+                S.classify_rows(inputs.raw(entity), entity).where(F.col("batch_date").isin(*day_lits)),
+                "batch_date", "classified", entity.name,
+            )
+            classified = self._read("classified", entity.name).where(F.col("batch_date").isin(*day_lits))
+            self._write(S.stage(classified, entity).drop("file_name"), "batch_date", "staged", entity.name)
+            self._write(S.quarantine(classified, entity), "batch_date", "quarantine", entity.name)
             staged = self._read("staged", entity.name).where(F.col("batch_date").isin(*day_lits))
             prior_log = self.version_log(entity, self._last_finished())
             prior_current = None
