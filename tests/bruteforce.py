@@ -221,6 +221,30 @@ class Model:
                     out.append((when, c["passport_num"], self.fio(c), c["phone"], label, as_of))
         return out
 
+    def city_hop_point_in_time(self, as_of):
+        """Rule 3 with each transaction version at the terminal version valid at its load time."""
+        valid = defaultdict(list)  # terminal -> [(from, to, city)] over non-tombstones
+        for k, vs in self.versions["terminals"].items():
+            for i, (p, flag, frm) in enumerate(vs):
+                to = vs[i + 1][2] - dt.timedelta(seconds=1) if i + 1 < len(vs) else OPEN
+                if flag == 0:
+                    valid[k].append((frm, to, p[1]))
+        by_card = defaultdict(list)
+        for t in self.live_tx():
+            for frm, to, city in valid.get(t["terminal"], []):
+                if frm <= t["effective_from"] <= to:
+                    by_card[t["card_num"]].append((t["transaction_date"], t["transaction_id"], city))
+        out = []
+        for card, seq in by_card.items():
+            seq.sort(key=lambda r: (r[0], r[1], (r[2] is None, r[2] or "")))
+            hops = [cur[0] for prev, cur in zip(seq, seq[1:])
+                    if prev[2] is not None and cur[2] is not None and prev[2] != cur[2]
+                    and cur[0] < prev[0] + dt.timedelta(hours=1)]
+            if hops:
+                for _, c in self.chains.get(card, []):
+                    out.append((min(hops), c["passport_num"], self.fio(c), c["phone"], schemas.LABEL_CITY_HOP, as_of))
+        return out
+
     def replay(self):
         report, seen = [], set()
         for day in self.days:

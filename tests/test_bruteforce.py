@@ -46,3 +46,9 @@ def test_replay(spark, case):
     sf_dir, model = case
     got = [tuple(r) for r in fraud.fraud_report_replay_job(spark, sf_dir).collect()]
     assert _sorted(got) == _sorted(model.replay())
+
+
+def test_city_hop_point_in_time(spark, case):
+    sf_dir, model = case
+    got = [tuple(r) for r in fraud.fraud_city_hop_point_in_time_job(spark, sf_dir).collect()]
+    assert _sorted(got) == _sorted(model.city_hop_point_in_time(schemas.DEFAULT_AS_OF))
