@@ -176,3 +176,27 @@ def terminal_relocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("terminal_id", F.col("effective_from").alias("changed_at"), "from_city",
                 F.col("terminal_city").alias("to_city"))
     )
+
+
+def layer_row_counts(loaded: Loaded) -> DataFrame:
+    """Row counts per entity and layer: the last loaded day's typed batch and its
+    new, changed and deleted keys, and the whole history.  A load audit; every
+    count is a small aggregation, unioned into one table."""
+    last = loaded.days[-1]
+    out = None
+    for entity in schemas.ENTITIES:
+        typed = loaded.staged(entity).where(F.col("batch_date") == F.lit(last)).agg(
+            F.count(F.lit(1)).alias("n")).select(F.lit("typed").alias("layer"), "n")
+        changes = (
+            loaded.opened(entity).where(F.col("batch_date") == F.lit(last))
+            .groupBy(F.col("change_type").alias("layer")).agg(F.count(F.lit(1)).alias("n"))
+        )
+        hist = loaded.history(entity).agg(F.count(F.lit(1)).alias("n")).select(F.lit("history").alias("layer"), "n")
+        part = typed.unionByName(changes).unionByName(hist).select(F.lit(entity.name).alias("entity"), "layer", "n")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-entity row counts of the last loaded day's layers and of the histories."""
+    return layer_row_counts(Loaded(spark, tables_dir))
