@@ -2,7 +2,6 @@
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
