@@ -144,7 +144,12 @@ class Warehouse:
             prior_log = self.version_log(entity, self._last_finished())
             prior_current = None
             if prior_log is not None:
-                prior_current = H.current_versions(H.history_from_log(prior_log, entity), entity)
+                scope = prior_log
+                if not entity.snapshot:
+                    # An increment can only change keys it contains: derive the
+                    # current version of those keys only, not of all history.
+                    scope = prior_log.join(staged.select(entity.key).distinct(), entity.key, "left_semi")
+                prior_current = H.current_versions(H.history_from_log(scope, entity), entity)
             opened = H.merge_days(
                 staged, entity, days,
                 protected=S.protected_keys(classified, entity) if entity.snapshot else None,
