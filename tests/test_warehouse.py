@@ -42,3 +42,39 @@ def test_resume_rerun_and_chunks_agree(spark, sf0001):
     assert first.n_deleted == 0 and first.versions == first.n_new
     assert first.rows_read == inputs.txn_file.where(
         F.col("file_name") == f"transactions_{days[0]:%Y%m%d}.txt").count()
+
+
+def test_incremental_load_stops_at_a_missing_file(spark, sf0001):
+    import datetime as dt
+
+    from cardwarden.plans.warehouse import incremental_load
+
+    # Made-up landing listing over the first days of the sample tables.
+    def names(day):
+        d = day.strftime("%Y%m%d")
+        return [f"transactions_{d}.txt", f"passport_blacklist_{d}.xlsx", f"terminals_{d}.xlsx"]
+
+    days = [dt.date(2026, 3, 2) + dt.timedelta(days=i) for i in range(5)]
+    listing = []
+    for day in days[:2]:
+        listing += [f"archive/{n}.backup" for n in names(day)]
+    listing += names(days[2])
+    listing += names(days[3])[:2]           # terminal file of day 4 missing
+    listing += names(days[4])
+    listing += ["readme.txt", f"{names(days[4])[0]}.part"]
+    when = dt.datetime(2026, 3, 10)
+    listing_df = spark.createDataFrame([(p, 1, when) for p in listing], "path string, size_bytes bigint, modified_at timestamp_ntz")
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    status, moved = incremental_load(spark, Inputs(spark, sf0001), wh, listing_df)
+    got = {r.batch_date: (r.status, r.terminals_file) for r in status.collect()}
+    assert got == {days[2]: ("loaded", names(days[2])[2]), days[3]: ("waiting", None),
+                   days[4]: ("waiting", names(days[4])[2])}
+    assert wh.finished_days() == days[:3]
+    paths = {r.path for r in moved.collect()}
+    assert {f"archive/{n}.backup" for n in names(days[2])} <= paths
+    assert not set(names(days[2])) & paths and set(names(days[3])[:2]) <= paths
+    # A rerun with the moved listing loads nothing new.
+    status2, _ = incremental_load(spark, Inputs(spark, sf0001), wh, moved)
+    assert [r.status for r in status2.collect()] == ["waiting", "waiting"]
+    assert wh.finished_days() == days[:3]
