@@ -72,6 +72,23 @@ def first_run(seen: Column, run_days: Sequence[dt.date]) -> Column:
     return F.array_min(F.filter(days, lambda d: X.batch_ts(d) >= seen))
 
 
+def explode_dirty_runs(rows: DataFrame, run_days: Sequence[dt.date], seen: str) -> DataFrame:
+    """Copy each row of a card to the card's *dirty* runs at or after its own.
+
+    A card's findings only change on runs that load rows of it, so evaluating a
+    card on those runs alone gives every first appearance of a report key, and
+    each card contributing to a key's first run is evaluated on that run.  The
+    per-card run set is bounded by the number of days.
+    """
+    rows = rows.withColumn("_fr", first_run(F.col(seen), run_days)).where(F.col("_fr").isNotNull())
+    dirty = rows.groupBy("card_num").agg(F.array_sort(F.collect_set("_fr")).alias("_dirty"))
+    return (
+        rows.join(dirty, "card_num")
+        .select("*", F.explode(F.filter("_dirty", lambda d: d >= F.col("_fr"))).alias(RUN))
+        .drop("_fr", "_dirty")
+    )
+
+
 def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls_last: Sequence[str] = (),
                          hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
                          hot_keys: list | None = None) -> tuple[DataFrame, DataFrame]:
@@ -260,8 +277,8 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
         F.min("transaction_date").alias("_m"))
     so_far = Window.partitionBy("card_num").orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
     steady = per_run.select(RUN, "card_num", F.min("_m").over(so_far).alias("event_dt"))
-    # Other cards: one evaluation per run that sees the rows.
-    copied = explode_runs(out_of_order, run_days, "seen").drop("seen")
+    # Other cards: one evaluation per run that loads rows of the card.
+    copied = explode_dirty_runs(out_of_order, run_days, "seen").drop("seen")
     moving = hop_rows(copied, hot_threshold, hot_keys=hot_keys).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
     return steady.unionByName(moving)
 
@@ -378,7 +395,7 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
                              hot_keys=hot_keys).select(
         first_run(F.col("effective_from"), run_days).alias(RUN), "card_num", F.col("last_dt").alias("event_dt")
     ).where(F.col(RUN).isNotNull())
-    moving = probing_windows(explode_runs(out_of_order, run_days), hot_threshold=hot_threshold,
+    moving = probing_windows(explode_dirty_runs(out_of_order, run_days, "effective_from"), hot_threshold=hot_threshold,
                              hot_keys=hot_keys).select(
         RUN, "card_num", F.col("last_dt").alias("event_dt"))
     matches = steady.unionByName(moving)
