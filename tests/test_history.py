@@ -112,3 +112,13 @@ def test_one_day_at_a_time_equals_all_days_at_once(spark, data_dir):
         cols = list(entity.columns) + ["deleted_flg", "effective_from", "effective_to"]
         assert at_once.select(*cols).exceptAll(daily.select(*cols)).isEmpty()
         assert daily.select(*cols).exceptAll(at_once.select(*cols)).isEmpty()
+
+
+def test_as_of_before_first_load_is_empty_and_inclusive_at_edges(spark):
+    opened = H.merge_days(_snapshots(spark), schemas.TERMINALS, [D1, D2, D3])
+    hist = H.versions_to_history(opened, schemas.TERMINALS)
+    assert H.as_of(hist, schemas.TERMINALS, T1 - SEC).count() == 0
+    at_t2 = {r.terminal_id: r.terminal_city for r in H.as_of(hist, schemas.TERMINALS, T2).collect()}
+    assert at_t2 == {"A": "X", "B": "Y", "D": "X", "N": None}
+    just_before = {r.terminal_id for r in H.as_of(hist, schemas.TERMINALS, T2 - SEC).collect()}
+    assert just_before == {"A", "B", "C", "N"}

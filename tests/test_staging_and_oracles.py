@@ -105,3 +105,10 @@ def test_exact_median_by_matches_python(spark):
            .collect()}
     for k in got:
         assert got[k] == statistics.median([v for kk, v in rows if kk == k])
+
+
+def test_city_key_normalisation(spark):
+    # Made-up city spellings: Cyrillic case, tabs and inner runs of spaces.
+    df = spark.createDataFrame([("  МОСКВА\t",), ("Москва",), ("Санкт  Петербург",), ("санкт петербург ",)], "c string")
+    got = [r.k for r in df.select(X.normalise_text("c").alias("k")).collect()]
+    assert got == ["москва", "москва", "санкт петербург", "санкт петербург"]
