@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.llm import text_batches as T
@@ -109,10 +109,6 @@ def _cut(window: int, names: list[str]):
     return run
 
 
-def _same(a: DataFrame, b: DataFrame) -> Column:
-    return a["__id"].eqNullSafe(b["id"]) & (a["__copy"] == b["copy"])
-
-
 def remove_repeated_passages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, shortest: int = SHORTEST
 ) -> DataFrame:
@@ -132,36 +128,30 @@ def remove_repeated_passages(
     lengths = sequence_lengths(window, shortest)
 
     found = T.written(rows.mapInArrow(_repeated_keys(lengths[0], window), shape), "passages")
-    firsts = T.written(
-        found.groupBy("copy").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "keys")).alias("f")).select("f.id", "copy", "f.keys"),
-        "first-copies",
+    # later copies of a text lose every window; only the first copy goes on
+    copies = found.groupBy("copy").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = T.written(
+        found.select("id", "copy").join(copies, "copy").where("first < id or (id is null and first is not null)").select("id", "copy").distinct(), "later-copies"
     )
-    known = firsts
+    known = found.join(later, found.id.eqNullSafe(later.id) & (found.copy == later.copy), "left_anti").select("id", "keys")
     for i, length in enumerate(lengths):
         if i:
-            known = T.written(
-                rows.join(known.withColumnRenamed("id", "kid").withColumnRenamed("copy", "kcopy"), F.col("id").eqNullSafe(F.col("kid")) & (F.col("copy") == F.col("kcopy")))
-                .select("id", "copy", "text", "keys").mapInArrow(_repeated_keys(length, window), shape),
-                "passages",
-            )
-        single = known.select("id", "copy", F.explode("keys").alias("key"))
-        by_key = single.groupBy("key").agg(F.min("id").alias("first"), F.min("copy").alias("a"), F.max("copy").alias("b")).where("a < b")
-        single = single.join(by_key.select("key", "first"), "key")
+            known = known.withColumnRenamed("id", "of")
+            tried = rows.join(known, F.col("id").eqNullSafe(F.col("of"))).select("id", "copy", "text", "keys")
+            known = T.written(tried.mapInArrow(_repeated_keys(length, window), shape), "passages").select("id", "keys")
+        single = known.select("id", F.explode("keys").alias("key"))
+        shared = single.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
+        single = single.join(shared, "key")
         if length == window:
             single = single.where("first < id or (id is null and first is not null)")
-        known = single.groupBy("id", "copy").agg(F.collect_set("key").alias("keys"))
+        known = single.groupBy("id").agg(F.collect_set("key").alias("keys"))
 
-    later = (
-        found.select("id", "copy").join(firsts.select("copy", F.col("id").alias("first")), "copy")
-        .where("first < id or (id is null and first is not null)").select("id", "copy").distinct()
-    )
-    cuts = known.select("id", "copy", "keys", F.lit(False).alias("later")).unionByName(
-        later.select("id", "copy", F.lit(None).cast("array<bigint>").alias("keys"), F.lit(True).alias("later"))
-    )
+    every = F.lit(None).cast("array<bigint>")
+    cuts = known.select("id", F.lit(None).cast("string").alias("copy"), "keys", F.lit(False).alias("later")).unionByName(later.select("id", "copy", every.alias("keys"), F.lit(True).alias("later")))
+    cuts = cuts.groupBy("id").agg(F.first("keys", True).alias("keys"), F.collect_set("copy").alias("copies"))
     own = docs.drop("kept_text", "n_words", "n_removed")
-    marked = own.withColumns({"__id": F.col(id_column), "__text": F.col(text_column), "__copy": F.coalesce(F.md5(text_column), F.lit(""))})
-    joined = marked.join(cuts, _same(marked, cuts), "left").select(
-        *[marked[c] for c in own.columns], marked["__text"], cuts["keys"].alias("__keys"), cuts["later"].alias("__later")
+    joined = own.join(cuts.select(F.col("id").alias("__id"), F.col("keys").alias("__keys"), F.col("copies").alias("__copies")), F.col(id_column).eqNullSafe(F.col("__id")), "left").select(
+        *own.columns, F.col(text_column).alias("__text"), "__keys", F.array_contains("__copies", F.md5(text_column)).alias("__later")
     )
     out = own.withColumns({"kept_text": F.lit("").cast("string"), "n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
     for field in out:
