@@ -75,7 +75,7 @@ GRAMMAR = (
     within("report", "insult", 6, -1.0),
     within("intent", "threat", 2, 2.0),
     within("threat", "target", 2, 2.0),
-    within("negation", "threat", 2, -2.0),
+    within("negation", "threat", 2, -4.0),
 )
 
 
