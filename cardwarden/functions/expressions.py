@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 
-_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?$"
-_AMOUNT_PATTERN = r"^-?\d{1,8}(?:[.,]\d{1,2})?$"
+# \z is the very end of the text; $ would also match before a final line break
+_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:[0-5]\d)?\z"
+_AMOUNT_PATTERN = r"^-?\d{1,8}(?:[.,]\d{1,2})?\z"
 
 
 def col(c) -> Column:

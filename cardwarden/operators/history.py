@@ -67,7 +67,7 @@ def merge_days(
     effective_from, next_from`` where ``next_from`` is the ``effective_from`` of
     the key's next version opened in these days (NULL if none).
     """
-    days = sorted(days)
+    days = sorted(days) or [_BEFORE_ALL]  # no raw row has this day, so no day gives no versions
     deletes = entity.snapshot if deletes is None else deletes
     key = entity.key
     ptype = _payload_type(staged, entity)

@@ -129,7 +129,8 @@ def _hot_flag(df: DataFrame, keys: list[str], hot_threshold: int | None, hot_key
     if hot_threshold is None or hot_keys == []:
         return df.withColumn("_hot", F.lit(False))
     if hot_keys is not None:
-        return df.withColumn("_hot", F.col(keys[-1]).isin(hot_keys))
+        listed = F.col(keys[-1]).isin([k for k in hot_keys if k is not None])
+        return df.withColumn("_hot", F.coalesce(listed, F.lit(None in hot_keys)))
     hot = df.groupBy(*keys).count().where(F.col("count") > hot_threshold).select(*keys, F.lit(True).alias("_hot"))
     return df.join(hot, keys, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
 
@@ -139,7 +140,7 @@ def epoch_seconds(ts: str) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
 
 
-def _hour_bucket(ts: Column) -> Column:
+def hour_bucket(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH")
 
 
@@ -158,9 +159,9 @@ def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds:
         w = Window.partitionBy(*keys).orderBy(epoch_seconds(ts)).rangeBetween(0, seconds - 1)
         return df.withColumn("window_count", F.count(F.lit(1)).over(w))
     rows = _hot_flag(df, keys, hot_threshold, hot_keys).withColumn("_s", epoch_seconds(ts))
-    rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
+    rows = rows.withColumn("_b", F.when(F.col("_hot"), hour_bucket(F.col(ts))).otherwise(F.lit("")))
     halo = rows.where(F.col("_hot")).withColumn(
-        "_b", _hour_bucket(F.col(ts) - F.make_dt_interval(F.lit(0), F.lit(1)))
+        "_b", hour_bucket(F.col(ts) - F.make_dt_interval(F.lit(0), F.lit(1)))
     )
     combined = rows.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
     w = Window.partitionBy(*keys, "_b").orderBy("_s").rangeBetween(0, seconds - 1)
@@ -171,13 +172,13 @@ def forward_window_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds:
     )
 
 
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ts: str,
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: Column,
                 hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, nulls_last: Sequence[str] = (),
                 hot_keys: list | None = None) -> DataFrame:
     """``df`` plus ``out``: the maximum of ``value`` over the key's rows up to this
-    one in ``order`` (whose first column is the timestamp ``ts``).
+    one in ``order``.
 
-    Hot keys are split by hour: a running maximum inside each bucket, and the
+    Hot keys are split by ``bucket``, text that never decreases along ``order``: a running maximum inside each bucket, and the
     maximum of all earlier buckets carried in from a small per-bucket table.
     """
     keys = list(keys)
@@ -186,15 +187,16 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
             Window.unboundedPreceding, 0)
         return df.withColumn(out, F.max(value).over(w))
     rows = _hot_flag(df, keys, hot_threshold, hot_keys)
-    rows = rows.withColumn("_b", F.when(F.col("_hot"), _hour_bucket(F.col(ts))).otherwise(F.lit("")))
+    rows = rows.withColumn("_b", F.when(F.col("_hot"), F.coalesce(bucket.cast("string"), F.lit(""))).otherwise(F.lit("")))
     inside = Window.partitionBy(*keys, "_b").orderBy(*_sort_cols(order, nulls_last)).rowsBetween(
         Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.max(value).over(inside))
     per_bucket = rows.where(F.col("_hot")).groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_carried"))
+    carried = per_bucket.select(*[F.col(c).alias(f"_of_{c}") for c in [*keys, "_b"]], F.max("_bmax").over(earlier).alias("_carried"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_b"]]
     return (
-        rows.join(carried, keys + ["_b"], "left")
+        rows.join(carried, same, "left")
         .withColumn(out, F.greatest("_local", "_carried"))
-        .drop("_hot", "_b", "_local", "_carried")
+        .drop("_hot", "_b", "_local", "_carried", *[f"_of_{c}" for c in [*keys, "_b"]])
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.operators import history as H
+from cardwarden.operators.components import connected_components
 from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
 from cardwarden.plans.marts import current_transactions
@@ -20,33 +21,6 @@ from cardwarden.session import ensure_checkpoint_dir
 from cardwarden.sources.tables import Inputs
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph ``(node, attr)`` by min-label propagation.
-
-    Nodes sharing an attribute value are linked without materialising the
-    pairs: labels flow node -> attribute -> node.  Returns ``node, label`` where
-    label is the smallest node id of the component (binary order = code point
-    order for strings).  Stops when no label changes.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        attr_label = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("alabel"))
-        proposed = edges.join(attr_label, "attr").groupBy("node").agg(F.min("alabel").alias("nlabel"))
-        new = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def client_identity_groups(clients: DataFrame) -> DataFrame:
     edges = clients.where(F.col("passport_num").isNotNull()).select(
         F.col("client_id").alias("node"), F.concat(F.lit("passport:"), "passport_num").alias("attr")
@@ -55,11 +29,11 @@ def client_identity_groups(clients: DataFrame) -> DataFrame:
             F.col("client_id").alias("node"), F.concat(F.lit("phone:"), "phone").alias("attr")
         )
     )
+    # clients and the values they share are nodes of one graph; a group is named by its smallest client
     labels = connected_components(edges)
-    nodes = clients.select(F.col("client_id").alias("node")).distinct()
-    all_labels = nodes.join(labels, "node", "left").select(
-        F.col("node").alias("client_id"), F.coalesce("label", "node").alias("group_id")
-    )
+    members = clients.select(F.col("client_id").alias("node")).distinct().join(labels, "node")
+    names = members.groupBy("label").agg(F.min("node").alias("group_id"))
+    all_labels = members.join(names, "label").select(F.col("node").alias("client_id"), "group_id")
     sizes = all_labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return all_labels.join(sizes, "group_id").where(F.col("group_size") >= 2).select(
         "client_id", "group_id", "group_size"

@@ -182,18 +182,15 @@ def layer_row_counts(loaded: Loaded) -> DataFrame:
     """Row counts per entity and layer: the last loaded day's typed batch and its
     new, changed and deleted keys, and the whole history.  A load audit; every
     count is a small aggregation, unioned into one table."""
-    last = loaded.days[-1]
+    last = X.date_literal(loaded.days[-1]) if loaded.days else F.lit(None).cast("date")
     out = None
     for entity in schemas.ENTITIES:
-        typed = loaded.staged(entity).where(F.col("batch_date") == F.lit(last)).agg(
-            F.count(F.lit(1)).alias("n")).select(F.lit("typed").alias("layer"), "n")
-        changes = (
-            loaded.opened(entity).where(F.col("batch_date") == F.lit(last))
-            .groupBy(F.col("change_type").alias("layer")).agg(F.count(F.lit(1)).alias("n"))
-        )
-        hist = loaded.history(entity).agg(F.count(F.lit(1)).alias("n")).select(F.lit("history").alias("layer"), "n")
-        part = typed.unionByName(changes).unionByName(hist).select(F.lit(entity.name).alias("entity"), "layer", "n")
-        out = part if out is None else out.unionByName(part)
+        typed = loaded.staged(entity).agg(F.count_if(F.col("batch_date") == last).alias("typed"))
+        opened = loaded.opened(entity)
+        kinds = [F.count_if((F.col("batch_date") == last) & (F.col("change_type") == c)).alias(c) for c in ("new", "changed", "deleted")]
+        for counts in (typed, opened.agg(*kinds, F.count(F.lit(1)).alias("history"))):
+            part = counts.unpivot([], counts.columns, "layer", "n").select(F.lit(entity.name).alias("entity"), "layer", "n")
+            out = part if out is None else out.unionByName(part)
     return out
 
 

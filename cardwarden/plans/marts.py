@@ -18,7 +18,7 @@ from cardwarden.functions import expressions as X
 from cardwarden.operators import history as H
 from cardwarden.operators.owners import card_owners
 from cardwarden.operators.sequences import (DEFAULT_HOT_THRESHOLD, epoch_seconds, find_hot_keys,
-                                            forward_window_counts, previous_rows, running_max)
+                                            forward_window_counts, hour_bucket, previous_rows, running_max)
 from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
 from cardwarden.sources.tables import Inputs
@@ -162,7 +162,7 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30, hot_threshold: int | Non
         ),
     )
     return running_max(starts, ["card_num"], ["transaction_date", "transaction_id"], "_start", "session_start",
-                       "transaction_date", hot_threshold, hot_keys=hot_keys).drop("_start")
+                       hour_bucket(F.col("transaction_date")), hot_threshold, hot_keys=hot_keys).drop("_start")
 
 
 def card_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

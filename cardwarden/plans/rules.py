@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
-from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, previous_rows, running_max
+from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, hour_bucket, previous_rows, running_max
 
 RUN = "run_date"
 
@@ -89,7 +89,12 @@ def explode_dirty_runs(rows: DataFrame, run_days: Sequence[dt.date], seen: str)
     )
 
 
-def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls_last: Sequence[str] = (),
+def _id_bucket() -> Column:
+    """Transaction ids that lie together in text order."""
+    return F.substring("transaction_id", 1, 8)
+
+
+def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, bucket: Column, nulls_last: Sequence[str] = (),
                          hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
                          hot_keys: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into cards whose load times never decrease along ``order`` and the rest.
@@ -100,7 +105,7 @@ def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, nulls
     sequence gives every run's result.  Only the other cards (late rows,
     corrections) need one evaluation per run.
     """
-    flagged = running_max(rows, ["card_num"], list(order), seen, "_seen_max", order[0], hot_threshold,
+    flagged = running_max(rows, ["card_num"], list(order), seen, "_seen_max", bucket, hot_threshold,
                           nulls_last=nulls_last, hot_keys=hot_keys)
     late_cards = (
         flagged.where(F.col(seen) < F.col("_seen_max")).select("card_num").distinct()
@@ -267,7 +272,7 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
     joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"),
                            F.greatest("effective_from", "seen_from").alias("seen"))
     in_order, out_of_order = split_in_order_cards(
-        joined, ["transaction_date", "transaction_id", "city", "seen"], "seen", nulls_last=["city"],
+        joined, ["transaction_date", "transaction_id", "city", "seen"], "seen", hour_bucket(F.col("transaction_date")), nulls_last=["city"],
         hot_threshold=hot_threshold, hot_keys=hot_keys)
     # In-order cards: a hop exists from the run that sees its later row; the
     # card's finding at a run is the earliest hop seen so far.
@@ -350,7 +355,7 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
         order=["transaction_id", "effective_from"],
         fields=["transaction_id", "transaction_date", "amount", "oper_result"],
         k=3,
-        bucket=F.substring("transaction_id", 1, 8),
+        bucket=_id_bucket(),
         hot_threshold=hot_threshold,
         hot_keys=hot_keys,
     )
@@ -388,7 +393,7 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
             "card_num", F.col("last_dt").alias("event_dt"))
         return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), [])
     rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
-    in_order, out_of_order = split_in_order_cards(rows, ["transaction_id", "effective_from"], "effective_from",
+    in_order, out_of_order = split_in_order_cards(rows, ["transaction_id", "effective_from"], "effective_from", _id_bucket(),
                                                   hot_threshold=hot_threshold, hot_keys=hot_keys)
     # In-order cards: a match exists from the run that loads its last row.
     steady = probing_windows(in_order, hot_threshold=hot_threshold, extra=["effective_from"],

@@ -164,7 +164,7 @@ def test_previous_rows_split_equals_plain_window(spark):
 
 
 def test_forward_counts_and_running_max_split_equal_plain(spark):
-    from cardwarden.operators.sequences import forward_window_counts, running_max
+    from cardwarden.operators.sequences import forward_window_counts, hour_bucket, running_max
 
     rng = random.Random(11)
     base = dt.datetime(2026, 3, 2)
@@ -177,6 +177,6 @@ def test_forward_counts_and_running_max_split_equal_plain(spark):
     a = forward_window_counts(df, ["card"], "t", 3600, hot_threshold=None)
     b = forward_window_counts(df, ["card"], "t", 3600, hot_threshold=50)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    a = running_max(df, ["card"], ["t", "id"], "v", "m", "t", hot_threshold=None)
-    b = running_max(df, ["card"], ["t", "id"], "v", "m", "t", hot_threshold=50)
+    a = running_max(df, ["card"], ["t", "id"], "v", "m", hour_bucket(F.col("t")), hot_threshold=None)
+    b = running_max(df, ["card"], ["t", "id"], "v", "m", hour_bucket(F.col("t")), hot_threshold=50)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
