@@ -11,8 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 LIMIT = 500_000
@@ -33,9 +33,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace()):
             raise Spaces
-        head, line, tail = word.partition("\n")
-        if line and head and tail and not (head[-1].isspace() or tail[0].isspace()):
-            return self[head] + self.plain[line] + self.plain[tail]
+        if "\n" in word:
+            head, line, tail = word.partition("\n")
+            if head and tail and not (head[-1].isspace() or tail[0].isspace()):
+                return self[head] + self.plain[line] + self.plain[tail]
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self.plain[word[-1]]
         else:
@@ -72,9 +73,13 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         space = text[:1] == " " and keeps_spaces
         if _LETTERS.fullmatch(text, space):
-            raw = (text.lower() if lowers else text).encode().decode("latin-1").translate(letters)
-            return np.array([t.id for t in tokenizer.model.tokenize(raw)], "<u4").tobytes()
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            raw = text.lower() if lowers else text
+            if space or not raw.isascii():
+                raw = letters[32] + raw[1:] if space and raw.isascii() else raw.encode().decode("latin-1").translate(letters)
+            ids = [t.id for t in tokenizer.model.tokenize(raw)]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     keeps_spaces = tokenizer.encode(" b", add_special_tokens=False).ids != tokenizer.encode("b", add_special_tokens=False).ids
     first = WordIds(encode)
