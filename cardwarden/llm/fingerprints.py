@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm import text_batches as T
 
-CELLS = 24  # in a stored fingerprint; a multiple of three
+CELLS = 18  # in a stored fingerprint; a multiple of three
 _SEEDS = np.array([0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)
 _STORED = np.dtype([("count", "<i2"), ("key", "<u8"), ("check", "<u2")])
 
