@@ -102,7 +102,7 @@ def plus_minutes(c, n: int) -> Column:
 def file_date(file_name, kind: str) -> Column:
     """Business date of an exactly named daily file, else NULL."""
     prefix, ext = schemas.FILE_PATTERNS[kind]
-    pattern = rf"^{prefix}(\d{{8}}){ext}$"
+    pattern = rf"^{prefix}(\d{{8}}){ext}\z"
     digits = F.regexp_extract(col(file_name), pattern, 1)
     return F.when(col(file_name).rlike(pattern), F.try_to_date(digits, "yyyyMMdd"))
 

@@ -7,8 +7,9 @@ rows equal after typing collapse to one, and a key with two different typed
 payloads in one file is rejected in all its rows (``conflicting_key``).
 
 The per-file key check is a window over ``(file_name, key)`` after one hash
-exchange on the key; a key appears at most a few times per file, so no
-window partition grows with the data.
+exchange.  It keeps only the smallest and largest payload of a key, so a key
+repeated with many payloads needs no more memory; rows without a usable key are
+spread by their content and never meet in one task.
 """
 
 from __future__ import annotations
@@ -58,40 +59,42 @@ def _row_reason(entity: schemas.Entity) -> Column:
     return expr
 
 
-def classify_rows(raw: DataFrame, entity: schemas.Entity, partitions: int | None = None) -> DataFrame:
-    """Raw rows with ``batch_date``, typed columns and ``reason`` (NULL when valid).
+def classify_rows(raw: DataFrame, entity: schemas.Entity) -> DataFrame:
+    """Raw rows with ``batch_date``, typed columns, ``reason`` and ``repeated``.
 
-    Rows valid on their own but whose key has two different typed payloads in
-    the same file get ``conflicting_key``.  Repeated raw rows stay repeated.
+    ``reason`` is NULL for valid rows.  Rows valid on their own but whose key has
+    two different typed payloads in the same file get ``conflicting_key``.  Of the
+    valid rows of one file and key, which are all equal, one has ``repeated`` false.
 
-    The raw rows are hash-partitioned by key first.  That single exchange
-    serves the per-file conflict window, the collapse of repeats and the SCD2
-    fold's grouping by key downstream (hash partitioning on the key satisfies
-    a clustering on file and key), and the parsing runs after it, spread over
-    all partitions.
+    The exchange comes before the parsing, so that parsing is spread over all
+    partitions however few row groups the input has.
     """
-    keyed = raw.repartition(partitions, entity.key) if partitions else raw.repartition(entity.key)
+    usable = F.length(entity.key) <= entity.widths[entity.key]
+    content = F.xxhash64(*[F.col(c) for c in entity.columns]).cast("string")
+    keyed = raw.withColumn("_place", F.when(usable, F.col(entity.key)).otherwise(content)).repartition("_place")
     typed = keyed.select(
         F.col("file_name"),
         X.file_date("file_name", entity.file_kind).alias("batch_date"),
         F.col(entity.key).alias("record_key"),
         _row_reason(entity).alias("reason"),
         *_typed_columns(entity),
+        "_place",
     )
-    payload = F.struct(*[F.col(c) for c in entity.payload])
-    per_file_key = Window.partitionBy("file_name", entity.key)
-    n_payloads = F.size(F.collect_set(F.when(F.col("reason").isNull(), payload)).over(per_file_key))
-    return typed.withColumn(
-        "reason", F.coalesce(F.col("reason"), F.when(n_payloads > 1, F.lit("conflicting_key")))
-    )
+    same_key = Window.partitionBy("file_name", "_place")
+    payload = F.when(F.col("reason").isNull(), F.struct(*[F.col(c) for c in entity.payload]))
+    conflict = ~F.min(payload).over(same_key).eqNullSafe(F.max(payload).over(same_key))
+    valid_first = same_key.orderBy(F.col("reason").asc_nulls_first())
+    return typed.select(
+        "*", conflict.alias("_conflict"), (F.row_number().over(valid_first) > 1).alias("repeated")
+    ).withColumn(
+        "reason", F.coalesce(F.col("reason"), F.when(F.col("_conflict"), F.lit("conflicting_key")))
+    ).drop("_place", "_conflict")
 
 
 def stage(classified: DataFrame, entity: schemas.Entity) -> DataFrame:
     """One typed row per file and key: ``batch_date, file_name, key, payload``."""
-    return (
-        classified.where(F.col("reason").isNull())
-        .select("batch_date", "file_name", *entity.columns)
-        .dropDuplicates(["file_name", entity.key])
+    return classified.where(F.col("reason").isNull() & ~F.col("repeated")).select(
+        "batch_date", "file_name", *entity.columns
     )
 
 

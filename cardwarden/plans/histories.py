@@ -1,10 +1,8 @@
-"""Histories of all complete days, built in one pass from the raw daily files.
+"""Histories of all complete days, read from the stored warehouse.
 
-``Loaded`` stages the three entities' raw rows, works out which days load
-(complete days in date order, stopping before the first incomplete one) and
-folds every day into SCD2 versions with ``merge_days``.  The result is exactly
-what loading the days one night at a time produces (the same fold, started
-from an empty warehouse), without a job per day.
+``Loaded`` brings the stored typed batches and histories up to date, one entity at a
+time and only where a job reads it, and then reads them.  Days that are stored
+already are not derived again.
 
 The jobs below are the history-side queries: the three histories, their change
 feeds, point-in-time views, integrity audit, corrections and relocations.
@@ -21,42 +19,44 @@ from pyspark.sql import functions as F
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
 from cardwarden.operators import history as H
-from cardwarden.operators import staging as S
 from cardwarden.operators.owners import card_owners, client_contacts
+from cardwarden.plans.warehouse import RuleInputs, open_warehouse
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
 
 class Loaded:
-    """Staging and histories for every complete day of one input directory."""
+    """Typed batches and histories of every complete day of one input directory.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None):
+    ``days`` may name fewer days: the first of the complete ones.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None, root: str | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, tables_dir)
+        self.warehouse = open_warehouse(spark, tables_dir, root)
         self._days = days
 
     @cached_property
     def days(self) -> list[dt.date]:
         return self._days if self._days is not None else complete_days(self.inputs)
 
-    def classified(self, entity: schemas.Entity) -> DataFrame:
-        return S.classify_rows(self.inputs.raw(entity), entity)
-
     def staged(self, entity: schemas.Entity) -> DataFrame:
-        return S.stage(self.classified(entity), entity)
+        self.warehouse.stage(self.inputs, entity, self.days)
+        return self.warehouse.typed(entity, self.days)
 
     def opened(self, entity: schemas.Entity) -> DataFrame:
         """Versions opened over all loaded days (with ``batch_date`` and ``change_type``)."""
-        classified = self.classified(entity)
-        return H.merge_days(
-            S.stage(classified, entity),
-            entity,
-            self.days,
-            protected=S.protected_keys(classified, entity) if entity.snapshot else None,
-        )
+        self.warehouse.merge(self.inputs, entity, self.days)
+        return self.warehouse.versions(entity, self.days)
 
     def history(self, entity: schemas.Entity) -> DataFrame:
-        return H.versions_to_history(self.opened(entity), entity)
+        return H.history_from_log(self.opened(entity), entity)
+
+    def rule_inputs(self) -> RuleInputs:
+        for entity in schemas.ENTITIES:
+            self.warehouse.merge(self.inputs, entity, self.days)
+        return self.warehouse.rule_inputs(self.inputs, self.days)
 
     @property
     def owners(self) -> DataFrame:

@@ -6,16 +6,29 @@ validates and types.  Loading (histories, report) takes complete days only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.operators import staging as S
+from cardwarden.plans.warehouse import Warehouse, open_warehouse
+from cardwarden.sources.manifest import days_by_kind
 from cardwarden.sources.tables import Inputs
 
 
 def staged_rows(spark: SparkSession, tables_dir: str, entity: schemas.Entity) -> DataFrame:
-    return S.stage(S.classify_rows(Inputs(spark, tables_dir).raw(entity), entity), entity)
+    """Typed rows of every daily file, from the stored batches."""
+    return _staged_warehouse(spark, tables_dir, [entity]).typed(entity)
+
+
+def _staged_warehouse(spark: SparkSession, tables_dir: str, entities: Sequence[schemas.Entity]) -> Warehouse:
+    inputs, wh = Inputs(spark, tables_dir), open_warehouse(spark, tables_dir)
+    kinds = days_by_kind(inputs)
+    for entity in entities:
+        wh.stage(inputs, entity, [d for d, found in kinds.items() if entity.file_kind in found])
+    return wh
 
 
 def _stage_job(entity: schemas.Entity):
@@ -32,23 +45,24 @@ stage_blacklist_job = _stage_job(schemas.BLACKLIST)
 stage_terminals_job = _stage_job(schemas.TERMINALS)
 
 
-def quarantine_rows(inputs: Inputs) -> DataFrame:
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _staged_warehouse(spark, tables_dir, schemas.ENTITIES)
     out = None
     for entity in schemas.ENTITIES:
-        part = S.quarantine(S.classify_rows(inputs.raw(entity), entity), entity)
+        part = S.quarantine(wh.batches(entity), entity)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def quarantine_bad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected raw row of the three daily file kinds, with the first reason."""
-    return quarantine_rows(Inputs(spark, tables_dir))
+    return quarantine_rows(spark, tables_dir)
 
 
 def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw rows and distinct keys per entity, day and reason."""
     return (
-        quarantine_rows(Inputs(spark, tables_dir))
+        quarantine_rows(spark, tables_dir)
         .groupBy("entity", "batch_date", "reason")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("record_key").alias("n_keys"))
     )

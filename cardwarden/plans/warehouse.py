@@ -1,271 +1,239 @@
-"""The stateful nightly warehouse: typed batches, histories, report, load log.
-
-Layout under the warehouse root (Parquet, partitioned by business day):
-
-* ``classified/<entity>/batch_date=...`` raw rows with typed columns and reason
-* ``staged/<entity>/batch_date=...``   typed rows of each loaded day
-* ``quarantine/batch_date=...``        rejected raw rows with their reason
-* ``versions/<entity>/batch_date=...`` SCD2 versions opened that day (append-only
-  log; ``effective_to`` is derived on read from the key's next version, so no
-  written row ever changes)
-* ``report/run_date=...``              fraud findings appended by that night
-* ``loads/batch_date=...``             per-entity load counts; a day counts as
-  finished only once this partition exists, and it is written last
-
-A run loads the pending days after the last finished one, a chunk at a time.
-Every write of a day overwrites that day's partitions only (dynamic partition
-overwrite), so a crash followed by a retry rewrites the same rows, and a day
-already in ``loads`` is never loaded again.  Loading several days in one chunk
-gives the same tables as loading them one night at a time: the SCD2 fold and
-the report replay are both defined day by day.
+"""The stateful nightly warehouse: typed batches, histories and the fraud report.
+
+Tables, all kept by business day in a ``DayStore``:
+
+* ``batches/<entity>``: every raw row of a day's file, typed, with its ``outcome``:
+  ``typed`` (the day's batch), ``repeated`` (equal to a typed row) or ``quarantined``
+  with a reason
+* ``versions/<entity>``: SCD2 versions opened that day (``effective_to`` is derived on
+  read from the key's next version, so no written row ever changes)
+* ``report``: fraud findings appended by that night; a day is finished with it
+
+Each step writes only the days it has not written yet, a few per pass, so a stopped
+job goes on after the last finished pass.  Passes of any length give the same tables
+as one night at a time: the SCD2 fold and the report replay are both defined day by
+day.  A day that turns up after later days were loaded is put in its place: it and
+all later days are loaded again, in order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwarden import schemas
+from cardwarden.functions import expressions as X
 from cardwarden.operators import history as H
 from cardwarden.operators import staging as S
 from cardwarden.operators.owners import card_owners, client_contacts
-from cardwarden.plans import fraud
-from cardwarden.session import run_dir
+from cardwarden.plans.replay import replay_report
 from cardwarden.sources import manifest as M
-from cardwarden.sources.tables import Inputs
+from cardwarden.sources.day_store import DayStore, lasting_dir
+from cardwarden.sources.tables import Inputs, table_path
 
-LOAD_COUNTS_SCHEMA = (
-    "batch_date date, entity string, rows_read bigint, rows_quarantined bigint, rows_typed bigint, "
-    "n_new bigint, n_changed bigint, n_deleted bigint, versions bigint"
-)
+DAYS_PER_PASS = 10
 
+REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, "
+                 "report_dt timestamp_ntz")
 
-class _Rules:
-    """Rule inputs read straight from the version logs (no effective_to needed)."""
 
-    def __init__(self, tx, terminals, blacklist, owners, contacts):
+def warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The default folder of the warehouse built from one folder of input tables."""
+    return lasting_dir(spark, [table_path(tables_dir, e.raw_table) for e in schemas.ENTITIES])
+
+
+class RuleInputs:
+    """What the fraud rules read: live (non-tombstone) versions, card owners and contacts."""
+
+    def __init__(self, tx: DataFrame, terminals: DataFrame, blacklist: DataFrame, inputs: Inputs):
         self.tx, self.terminals, self.blacklist = tx, terminals, blacklist
-        self.owners, self.contacts = owners, contacts
+        self.owners = card_owners(inputs.cards, inputs.accounts, inputs.clients)
+        self.contacts = client_contacts(inputs.clients)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, days_per_pass: int = DAYS_PER_PASS):
         self.spark = spark
-        self.root = root
+        self.store = DayStore(spark, root)
+        self.days_per_pass = days_per_pass
 
-    # --- paths and reads ---------------------------------------------------------
+    # --- reads -------------------------------------------------------------------
 
-    def path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
+    def finished_days(self) -> list[dt.date]:
+        return self.store.days("report")
 
-    def _exists(self, *parts: str) -> bool:
-        return os.path.exists(self.path(*parts))
+    def batches(self, entity: schemas.Entity, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self.store.read(f"batches/{entity.name}",
+                               f"file_name string, record_key string, reason string, {entity.typed_schema}, outcome string", days)
 
-    def _read(self, *parts: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(*parts)) if self._exists(*parts) else None
+    def typed(self, entity: schemas.Entity, days: Collection[dt.date] | None = None) -> DataFrame:
+        """One typed row per day and key."""
+        return self.batches(entity, days).where(F.col("outcome") == "typed").select("batch_date", "file_name", *entity.columns)
 
-    def finished_days(self) -> list[dt.date]:
-        loads = self._read("loads")
-        if loads is None:
-            return []
-        return sorted({r["batch_date"] for r in loads.select("batch_date").distinct().collect()})
-
-    def load_counts(self) -> DataFrame:
-        loads = self._read("loads")
-        if loads is None:
-            return self.spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
-        return loads.select(*[f.split(" ")[0] for f in LOAD_COUNTS_SCHEMA.split(", ")])
-
-    def version_log(self, entity: schemas.Entity, through: dt.date | None = None) -> DataFrame | None:
-        log = self._read("versions", entity.name)
-        if log is None:
-            return None
-        if through is not None:
-            log = log.where(F.col("batch_date") <= F.lit(through))
-        return log
-
-    def history(self, entity: schemas.Entity) -> DataFrame | None:
-        log = self.version_log(entity, self._last_finished())
-        return None if log is None else H.history_from_log(log, entity)
-
-    def report(self) -> DataFrame | None:
-        rep = self._read("report")
-        if rep is None:
-            return None
-        last = self._last_finished()
-        return rep.where(F.col("run_date") <= F.lit(last)) if last else rep.limit(0)
-
-    def _last_finished(self) -> dt.date | None:
-        days = self.finished_days()
-        return days[-1] if days else None
-
-    def _write(self, df: DataFrame, partition: str, *parts: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(*parts)))
-
-    # --- loading -----------------------------------------------------------------
-
-    def load(self, inputs: Inputs, days: Sequence[dt.date], chunk: int | None = None,
-             with_report: bool = True) -> list[dt.date]:
-        """Load ``days`` (ascending, each complete) that are not finished yet.
-
-        ``chunk`` days are merged per pass (all of them when None).  Returns the
-        days loaded by this call.
-        """
-        done = set(self.finished_days())
-        todo = [d for d in sorted(days) if d not in done]
-        if done and todo and todo[0] < max(done):
-            raise ValueError("days must load after the last finished day")
-        step = chunk or max(len(todo), 1)
-        for start in range(0, len(todo), step):
-            self._load_chunk(inputs, todo[start:start + step], with_report)
-        return todo
+    def versions(self, entity: schemas.Entity, days: Collection[dt.date] | None = None) -> DataFrame:
+        """Versions opened on ``days``, with ``change_type``."""
+        return self.store.read(f"versions/{entity.name}",
+                               f"{entity.typed_schema}, deleted_flg int, effective_from timestamp_ntz, change_type string", days)
+
+    def history(self, entity: schemas.Entity, days: Collection[dt.date] | None = None) -> DataFrame:
+        return H.history_from_log(self.versions(entity, days), entity)
+
+    def report(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self.store.read("report", REPORT_SCHEMA, days).withColumnRenamed("batch_date", "run_date")
+
+    def rule_inputs(self, inputs: Inputs, days: Collection[dt.date]) -> RuleInputs:
+        live = [H.live_versions(self.versions(e, days))
+                for e in (schemas.TRANSACTIONS, schemas.TERMINALS, schemas.BLACKLIST)]
+        return RuleInputs(*live, inputs)
 
-    def _load_chunk(self, inputs: Inputs, days: list[dt.date], with_report: bool) -> None:
-        spark = self.spark
-        day_lits = [F.lit(d) for d in days]
-        counts = []
+    def load_counts(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """Per finished day and entity: rows read, quarantined and typed, keys by change, versions so far."""
+        days = [d for d in self.finished_days() if days is None or d in days]
+        all_days = self.spark.createDataFrame([(d,) for d in days], "batch_date date")
+        out = None
         for entity in schemas.ENTITIES:
-            # Validate once: the classified raw rows (typed columns plus reason)
-            # are the day's staging layer; everything else reads them back.
-            self._write(
-                S.classify_rows(inputs.raw(entity), entity).where(F.col("batch_date").isin(*day_lits)),
-                "batch_date", "classified", entity.name,
-            )
-            classified = self._read("classified", entity.name).where(F.col("batch_date").isin(*day_lits))
-            self._write(S.stage(classified, entity).drop("file_name"), "batch_date", "staged", entity.name)
-            self._write(S.quarantine(classified, entity), "batch_date", "quarantine", entity.name)
-            staged = self._read("staged", entity.name).where(F.col("batch_date").isin(*day_lits))
-            prior_log = self.version_log(entity, self._last_finished())
-            prior_current = None
-            if prior_log is not None:
-                scope = prior_log
-                if not entity.snapshot:
-                    # An increment can only change keys it contains: derive the
-                    # current version of those keys only, not of all history.
-                    scope = prior_log.join(staged.select(entity.key).distinct(), entity.key, "left_semi")
-                prior_current = H.current_versions(H.history_from_log(scope, entity), entity)
-            opened = H.merge_days(
-                staged, entity, days,
-                protected=S.protected_keys(classified, entity) if entity.snapshot else None,
-                prior_current=prior_current,
-            )
-            self._write(opened.select(*entity.columns, "deleted_flg", "effective_from", "change_type", "batch_date"),
-                        "batch_date", "versions", entity.name)
-            counts.append(self._day_counts(entity, classified, days, prior_log))
-        if with_report:
-            self._append_report(inputs, days)
-        rows = [r for part in counts for r in part]
-        spark.createDataFrame(rows, LOAD_COUNTS_SCHEMA).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(self.path("loads"))
-
-    def _day_counts(self, entity, classified, days, prior_log) -> list[tuple]:
-        raw = {
-            r["batch_date"]: r
-            for r in classified.groupBy("batch_date").agg(
+            rows = self.batches(entity, days).groupBy("batch_date").agg(
                 F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.col("reason")).alias("rows_quarantined"),
-            ).collect()
-        }
-        typed = {
-            r["batch_date"]: r["n"]
-            for r in self._read("staged", entity.name).where(F.col("batch_date").isin(*[F.lit(d) for d in days]))
-            .groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        changes = {}
-        for r in (self.version_log(entity).where(F.col("batch_date").isin(*[F.lit(d) for d in days]))
-                  .groupBy("batch_date", "change_type").count().collect()):
-            changes[(r["batch_date"], r["change_type"])] = r["count"]
-        total = prior_log.count() if prior_log is not None else 0
-        rows = []
-        for d in days:
-            n_new, n_chg, n_del = (changes.get((d, k), 0) for k in ("new", "changed", "deleted"))
-            total += n_new + n_chg + n_del
-            rr = raw.get(d)
-            rows.append((d, entity.name, rr["rows_read"] if rr else 0, rr["rows_quarantined"] if rr else 0,
-                         typed.get(d, 0), n_new, n_chg, n_del, total))
-        return rows
-
-    def rule_inputs(self, through: dt.date, inputs: Inputs) -> _Rules:
-        def live(entity):
-            log = self.version_log(entity, through)
-            return log.where(F.col("deleted_flg") == 0)
-
-        return _Rules(live(schemas.TRANSACTIONS), live(schemas.TERMINALS), live(schemas.BLACKLIST),
-                      card_owners(inputs.cards, inputs.accounts, inputs.clients), client_contacts(inputs.clients))
-
-    def _append_report(self, inputs: Inputs, days: list[dt.date]) -> None:
-        rules = self.rule_inputs(days[-1], inputs)
-        reported = self.report()
-        new_rows = fraud.replay_report(rules, days, reported_keys=reported)
-        self._write(new_rows.select(*schemas.REPORT_COLUMNS, "run_date"), "run_date", "report")
-
-    def rebuild_report(self, inputs: Inputs) -> None:
-        """Replace the report with the findings the finished days would have appended."""
-        days = self.finished_days()
-        rules = self.rule_inputs(days[-1], inputs)
-        target = run_dir(self.spark, "report")
-        fraud.replay_report(rules, days).select(*schemas.REPORT_COLUMNS, "run_date").write.partitionBy(
-            "run_date").parquet(target)
-        self.spark.read.parquet(target).write.mode("overwrite").partitionBy("run_date").parquet(self.path("report"))
+                F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),
+                F.count_if(F.col("outcome") == "typed").alias("rows_typed"))
+            changes = self.versions(entity, days).groupBy("batch_date").agg(
+                *[F.count_if(F.col("change_type") == c).alias(f"n_{c}") for c in ("new", "changed", "deleted")],
+                F.count(F.lit(1)).alias("opened"))
+            part = (all_days.join(rows, "batch_date", "left").join(changes, "batch_date", "left").fillna(0)
+                    .withColumn("entity", F.lit(entity.name)))
+            out = part if out is None else out.unionByName(part)
+        so_far = F.sum("opened").over(Window.partitionBy("entity").orderBy("batch_date"))
+        return out.select("batch_date", "entity", "rows_read", "rows_quarantined", "rows_typed",
+                          "n_new", "n_changed", "n_deleted", so_far.alias("versions"))
+
+    # --- steps -------------------------------------------------------------------
+
+    def _passes(self, table: str, days: Collection[dt.date]) -> Iterator[tuple[list[dt.date], list[dt.date]]]:
+        """The days of ``table`` to write, a pass at a time, each with all written days before it."""
+        written = set(self.store.days(table))
+        missing = set(days) - written
+        if not missing:
+            return
+        wanted = sorted(written | missing)
+        first = wanted.index(min(missing))
+        for start in range(first, len(wanted), self.days_per_pass):
+            yield wanted[start:start + self.days_per_pass], wanted[:start]
+
+    def stage(self, inputs: Inputs, entity: schemas.Entity, days: Collection[dt.date]) -> None:
+        """Validate and type the raw rows of days not staged yet."""
+        missing = sorted(set(days) - set(self.store.days(f"batches/{entity.name}")))
+        if missing:
+            self._stage(inputs, entity, missing)
+
+    def _stage(self, inputs: Inputs, entity: schemas.Entity, days: Sequence[dt.date]) -> None:
+        outcome = (F.when(F.col("reason").isNotNull(), "quarantined").when(F.col("repeated"), "repeated").otherwise("typed"))
+        rows = S.classify_rows(inputs.raw_days(entity, days), entity)
+        self.store.write(f"batches/{entity.name}", rows.withColumn("outcome", outcome).drop("repeated"), days)
+
+    def merge(self, inputs: Inputs, entity: schemas.Entity, days: Collection[dt.date]) -> None:
+        """Merge the typed batches of days not merged yet into the entity's history."""
+        for now, before in self._passes(f"versions/{entity.name}", days):
+            self.stage(inputs, entity, now)
+            self._merge(entity, now, before)
+
+    def _merge(self, entity: schemas.Entity, now: list[dt.date], before: list[dt.date]) -> None:
+        typed = self.typed(entity, now)
+        current = None
+        if before:
+            earlier = self.versions(entity, before)
+            if not entity.snapshot:
+                # An increment can only change keys that it holds.
+                earlier = earlier.join(typed.select(entity.key), entity.key, "left_semi")
+            current = H.current_versions(H.history_from_log(earlier, entity), entity)
+        protected = S.protected_keys(self.batches(entity, now), entity) if entity.snapshot else None
+        opened = H.merge_days(typed, entity, now, protected=protected, prior_current=current)
+        self.store.write(f"versions/{entity.name}", opened.drop("next_from"), now)
+
+    def append_findings(self, inputs: Inputs, days: Collection[dt.date]) -> None:
+        """Run the fraud rules for days without a report and append what no earlier day reported."""
+        for now, before in self._passes("report", days):
+            found = replay_report(self.rule_inputs(inputs, before + now), now, self.report(before) if before else None)
+            self.store.write("report", found.withColumnRenamed("run_date", "batch_date"), now)
+
+    def load(self, inputs: Inputs, days: Collection[dt.date]) -> list[dt.date]:
+        """Load the complete ``days`` that are not finished yet; returns the days loaded by this call."""
+        todo = [day for now, _ in self._passes("report", days) for day in now]
+        for start in range(0, len(todo), self.days_per_pass):
+            now = todo[start:start + self.days_per_pass]
+            for entity in schemas.ENTITIES:
+                self.merge(inputs, entity, now)
+            self.append_findings(inputs, now)
+        return todo
+
+    # --- maintenance ---------------------------------------------------------------
+
+    def rebuild_report(self, inputs: Inputs, days: Sequence[dt.date]) -> None:
+        """Replace the report of ``days``, the first loaded ones, by what the stored histories give."""
+        if not days:
+            return
+        found = replay_report(self.rule_inputs(inputs, days), days)
+        self.store.write("report", found.withColumnRenamed("run_date", "batch_date"), days)
+
+    def rebuild_histories(self, inputs: Inputs, days: Sequence[dt.date]) -> None:
+        """Replace the histories of ``days``, the first loaded ones, from the raw files; the report stays."""
+        for entity in schemas.ENTITIES:
+            if days:
+                self._stage(inputs, entity, days)
+                self._merge(entity, list(days), [])
 
 
 # --- jobs ------------------------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> tuple[Warehouse, Inputs]:
-    inputs = Inputs(spark, tables_dir)
-    wh = Warehouse(spark, run_dir(spark, name))
-    wh.load(inputs, M.complete_days(inputs))
-    return wh, inputs
+def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or warehouse_dir(spark, tables_dir))
 
 
-def warehouse_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every complete day into an empty warehouse; per-day, per-entity load counts."""
-    wh, _ = build_warehouse(spark, tables_dir)
-    return wh.load_counts()
+def load_complete_days(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[Warehouse, Inputs, list[dt.date]]:
+    """The warehouse with every complete day loaded, going on from what it holds."""
+    inputs = Inputs(spark, tables_dir)
+    days = M.complete_days(inputs)
+    wh = open_warehouse(spark, tables_dir, root)
+    wh.load(inputs, days)
+    return wh, inputs, days
 
 
-def report_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fraud report of a freshly rebuilt warehouse."""
-    wh, _ = build_warehouse(spark, tables_dir)
-    return wh.report().select(*schemas.REPORT_COLUMNS)
+def warehouse_rebuild_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load every complete day that the warehouse lacks; load counts per day and entity."""
+    wh, _, days = load_complete_days(spark, tables_dir, root)
+    return wh.load_counts(days)
 
 
-def rebuild_fraud_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clear the report and rebuild it from the stored histories, day by day."""
-    wh, inputs = build_warehouse(spark, tables_dir)
-    wh.rebuild_report(inputs)
-    return wh.report().select(*schemas.REPORT_COLUMNS)
+def rebuild_fraud_report_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the report by what the stored histories give, day by day."""
+    wh, inputs, days = load_complete_days(spark, tables_dir, root)
+    wh.rebuild_report(inputs, days)
+    return wh.report(days).select(*schemas.REPORT_COLUMNS)
 
 
-def history_summary(wh: Warehouse) -> DataFrame:
+def history_summary(wh: Warehouse, days: Collection[dt.date]) -> DataFrame:
     out = None
     for entity in schemas.ENTITIES:
-        h = wh.history(entity)
-        part = h.agg(
+        part = wh.history(entity, days).agg(
             F.count(F.lit(1)).alias("n_versions"),
             F.count_distinct(entity.key).alias("n_keys"),
-            F.count(F.when(F.col("effective_to") == F.lit(schemas.OPEN_END).cast("timestamp_ntz"), 1)).alias("n_open"),
-            F.count(F.when(F.col("deleted_flg") == 1, 1)).alias("n_tombstones"),
+            F.count_if(F.col("effective_to") == X.open_end()).alias("n_open"),
+            F.count_if(F.col("deleted_flg") == 1).alias("n_tombstones"),
         ).select(F.lit(entity.name).alias("entity"), "*")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def rebuild_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clear the three histories and reload every complete day, keeping the report."""
-    wh, inputs = build_warehouse(spark, tables_dir)
-    fresh = Warehouse(spark, run_dir(spark, "histories"))
-    fresh.load(inputs, wh.finished_days(), with_report=False)
-    for entity in schemas.ENTITIES:
-        fresh.version_log(entity).write.mode("overwrite").partitionBy("batch_date").parquet(
-            wh.path("versions", entity.name))
-    return history_summary(wh)
+def rebuild_histories_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the three histories by reloading every complete day; the report stays."""
+    inputs = Inputs(spark, tables_dir)
+    days = M.complete_days(inputs)
+    wh = open_warehouse(spark, tables_dir, root)
+    wh.rebuild_histories(inputs, days)
+    return history_summary(wh, days)
 
 
 # --- incremental load from the landing folder --------------------------------------
@@ -289,43 +257,38 @@ def archived_listing(listing: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     )
 
 
-def incremental_load(spark: SparkSession, inputs: Inputs, wh: Warehouse, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Load the pending days of the landing folder after the finished ones.
+def incremental_load(inputs: Inputs, wh: Warehouse, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load the waiting days of the landing folder after the archived ones.
 
-    Returns (status per pending day, listing after archiving the loaded days).
+    Returns the status of each waiting day and the listing after archiving the loaded
+    days.  Days that the warehouse already holds are not loaded again.
     """
-    manifest = M.batch_manifest(listing).collect()
-    by_day = {r["batch_date"]: r for r in manifest}
-    files = M.classify_landing(listing).collect()
-    archived_kinds: dict[dt.date, set] = {}
-    waiting_days = set()
-    for f in files:
+    archived: dict[dt.date, set] = {}
+    waiting = set()
+    for f in M.classify_landing(listing).collect():  # a few rows per day
         if f["archived"]:
-            archived_kinds.setdefault(f["batch_date"], set()).add(f["kind"])
+            archived.setdefault(f["batch_date"], set()).add(f["kind"])
         else:
-            waiting_days.add(f["batch_date"])
-    done = sorted(d for d, k in archived_kinds.items() if set(schemas.FILE_KINDS) <= k)
-    # Warehouse state left by the finished days.
-    wh.load(inputs, [d for d in done if d not in set(wh.finished_days())])
-    pending = sorted(d for d in waiting_days if d not in set(done))
-    rows, to_load, stopped = [], [], False
-    for d in pending:
-        r = by_day[d]
-        if not stopped and not r["complete"]:
-            stopped = True
-        status = "waiting" if stopped else "loaded"
-        if status == "loaded":
-            to_load.append(d)
-        rows.append((d, status, r["transactions_file"], r["blacklist_file"], r["terminals_file"]))
-    # One pass over the loaded days gives the same tables as one night each.
-    wh.load(inputs, to_load)
-    return spark.createDataFrame(rows, PENDING_SCHEMA), archived_listing(listing, to_load)
-
-
-def incremental_daily_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+            waiting.add(f["batch_date"])
+    done = {d for d, kinds in archived.items() if set(schemas.FILE_KINDS) <= kinds}
+    by_day = {r["batch_date"]: r for r in M.batch_manifest(listing).collect()}
+    rows, to_load = [], []
+    for day in sorted(waiting - done):
+        r = by_day[day]
+        if r["complete"] and len(to_load) == len(rows):  # no day before it is held up
+            to_load.append(day)
+        status = "loaded" if to_load and to_load[-1] == day else "waiting"
+        rows.append((day, status, r["transactions_file"], r["blacklist_file"], r["terminals_file"]))
+    # A listed day without rows of each kind holds nothing to load.
+    with_rows = {d for d, kinds in M.days_by_kind(inputs).items() if set(schemas.FILE_KINDS) <= kinds}
+    wh.load(inputs, with_rows & (done | set(to_load)))
+    return wh.spark.createDataFrame(rows, PENDING_SCHEMA), archived_listing(listing, to_load)
+
+
+def incremental_daily_load_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Find waiting days in the landing folder, load them in order, report their status."""
     inputs = Inputs(spark, tables_dir)
-    wh = Warehouse(spark, run_dir(spark, "warehouse"))
-    status, new_listing = incremental_load(spark, inputs, wh, inputs.landing_files)
-    new_listing.write.mode("overwrite").parquet(wh.path("landing_listing"))
+    wh = open_warehouse(spark, tables_dir, root)
+    status, listing = incremental_load(inputs, wh, inputs.landing_files)
+    listing.write.mode("overwrite").parquet(f"{wh.store.root}/landing_files")
     return status

@@ -55,6 +55,17 @@ class Entity:
     def columns(self) -> tuple[str, ...]:
         return (self.key,) + self.payload
 
+    @property
+    def typed_schema(self) -> str:
+        """The typed columns as a schema string."""
+        types = {self.date_col: "timestamp_ntz", self.amount_col: "decimal(10,2)"}
+        return ", ".join(f"{c} {types.get(c, 'string')}" for c in self.columns)
+
+    def file_of(self, day: dt.date) -> str:
+        """Name of this entity's daily file."""
+        prefix, extension = FILE_PATTERNS[self.file_kind]
+        return f"{prefix}{day:%Y%m%d}{extension}".replace("\\", "")
+
 
 TRANSACTIONS = Entity(
     name="transactions",

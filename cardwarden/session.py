@@ -2,12 +2,11 @@
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder every executor can
 reach; jobs that materialise state (the warehouse tables, checkpoints that cut
-long lineages) write below it, each run in a folder of its own.
+long lineages) write below it.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,11 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -50,16 +50,17 @@ def loadable_prefix(kinds_by_day: dict[dt.date, set[str]], after: dt.date | None
     return out
 
 
-def complete_days(inputs: Inputs) -> list[dt.date]:
-    """Days to load from an empty warehouse.
-
-    Collects the file list only (a few rows per day) to the driver, which
-    sequences the loads.
-    """
+def days_by_kind(inputs: Inputs) -> dict[dt.date, set[str]]:
+    """The kinds of daily file that each day has; a few rows per day reach the driver."""
     kinds: dict[dt.date, set[str]] = {}
     for row in file_days(inputs).collect():
         kinds.setdefault(row["batch_date"], set()).add(row["kind"])
-    return loadable_prefix(kinds)
+    return kinds
+
+
+def complete_days(inputs: Inputs) -> list[dt.date]:
+    """Days to load from an empty warehouse."""
+    return loadable_prefix(days_by_kind(inputs))
 
 
 _ARCHIVE_PREFIX = "archive/"

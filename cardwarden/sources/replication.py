@@ -12,9 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from cardwarden import schemas
-from cardwarden.session import run_dir
+from cardwarden.sources.day_store import lasting_dir
 from cardwarden.sources.tables import Inputs
 
 
@@ -40,8 +39,5 @@ def replicate_bank_tables(spark: SparkSession, tables_dir: str, target_dir: str)
 
 
 def replicate_bank_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replicate the bank tables into a fresh folder of this session's work area."""
-    return replicate_bank_tables(spark, tables_dir, run_dir(spark, "bank_replica"))
-
-
-
+    """Replicate the bank tables, in place of the earlier copy."""
+    return replicate_bank_tables(spark, tables_dir, f"{lasting_dir(spark, [tables_dir])}/bank_tables")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,3 +64,7 @@ class Inputs:
 
     def raw(self, entity) -> DataFrame:
         return self.table(entity.raw_table)
+
+    def raw_days(self, entity, days) -> DataFrame:
+        """Raw rows of some days' files; the scan skips row groups of other files."""
+        return self.raw(entity).where(F.col("file_name").isin([entity.file_of(d) for d in days]))

@@ -4,14 +4,14 @@ import datetime as dt
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
-from cardwarden.plans import fraud, graphs
+from cardwarden.plans import graphs, replay
 from cardwarden.plans.histories import Loaded, layer_row_counts
 
 
 def test_replay_is_the_same_when_every_card_is_split(spark, sf0001):
     loaded = Loaded(spark, sf0001)
-    inputs = fraud.RuleInputs(loaded, materialise=True)
-    rows = lambda **k: sorted(map(str, fraud.replay_report(inputs, loaded.days, **k).collect()))
+    inputs = loaded.rule_inputs()
+    rows = lambda **k: sorted(map(str, replay.replay_report(inputs, loaded.days, **k).collect()))
     assert rows(hot_threshold=1) == rows(hot_threshold=None) != []
 
 

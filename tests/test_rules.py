@@ -134,14 +134,14 @@ def test_report_keeps_repeats_within_a_run_and_skips_reported_keys(spark):
     owners, contacts = bank(spark, cards=(("C1", "A1", "K1"), ("C2", "A2", "K1")))
     terms = terminals(spark, [("TX", "X"), ("TY", "Y")])
     empty_bl = spark.createDataFrame([], "passport string, effective_from timestamp_ntz")
-    inputs = fraud.RuleInputs.__new__(fraud.RuleInputs)
+    inputs = SimpleNamespace()
     inputs.tx, inputs.terminals, inputs.blacklist, inputs.owners, inputs.contacts = (
         tx(spark, rows), terms, empty_bl, owners, contacts)
     days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
-    first = fraud.replay_report(inputs, days)
+    first = replay.replay_report(inputs, days)
     assert first.count() == 2
     assert {r.run_date for r in first.collect()} == {dt.date(2026, 3, 2)}
-    again = fraud.replay_report(inputs, days, reported_keys=first)
+    again = replay.replay_report(inputs, days, reported_keys=first)
     assert again.count() == 0
 
 

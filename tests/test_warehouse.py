@@ -5,9 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
-from cardwarden.plans import fraud
 from cardwarden.plans.histories import Loaded
-from cardwarden.plans.warehouse import Warehouse
+from cardwarden.plans.replay import replay_report
+from cardwarden.plans.warehouse import Warehouse, rebuild_histories_job, warehouse_rebuild_job
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
@@ -34,7 +34,7 @@ def test_resume_rerun_and_chunks_agree(spark, sf0001):
     assert _rows(nightly.load_counts()) == _rows(bulk.load_counts())
 
     # The report equals the one-plan replay over the same days.
-    replay = fraud.replay_report(fraud.RuleInputs(Loaded(spark, sf0001, days=days)), days)
+    replay = replay_report(Loaded(spark, sf0001, days=days).rule_inputs(), days)
     assert _rows(bulk.report().select(*schemas.REPORT_COLUMNS)) == _rows(replay.select(*schemas.REPORT_COLUMNS))
 
     counts = {(r.batch_date, r.entity): r for r in bulk.load_counts().collect()}
@@ -44,6 +44,44 @@ def test_resume_rerun_and_chunks_agree(spark, sf0001):
         F.col("file_name") == f"transactions_{days[0]:%Y%m%d}.txt").count()
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_day(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    days = complete_days(inputs)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stopped = Warehouse(spark, root)
+    stopped.load(inputs, days[:4])
+    # A pass that crashed before its log entry: its rows must never be read.
+    stopped.versions(schemas.TERMINALS).write.partitionBy("batch_date").parquet(f"{root}/versions/terminals/pass=p9-crashed")
+    first_nights = stopped.store.passes("report")
+
+    counts = _rows(warehouse_rebuild_job(spark, sf0001, root))
+    held = stopped.store.passes("report")
+    assert sorted(held) == days and {d: held[d] for d in days[:4]} == first_nights
+    report = _rows(stopped.report())
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert counts == _rows(warehouse_rebuild_job(spark, sf0001, whole))
+    assert report == _rows(Warehouse(spark, whole).report())
+
+    # Another run writes nothing; a rebuild of the histories leaves the report.
+    assert counts == _rows(warehouse_rebuild_job(spark, sf0001, root))
+    assert stopped.store.passes("report") == held
+    history = _rows(stopped.history(schemas.TERMINALS))
+    rebuild_histories_job(spark, sf0001, root)
+    assert _rows(stopped.history(schemas.TERMINALS)) == history and stopped.store.passes("report") == held
+
+
+def test_a_late_day_is_put_in_its_place(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    days = complete_days(inputs)[:4]
+    late, in_order = (Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    late.load(inputs, [days[0], days[2], days[3]])
+    assert late.load(inputs, days) == days[1:]
+    in_order.load(inputs, days)
+    for e in schemas.ENTITIES:
+        assert _rows(late.history(e)) == _rows(in_order.history(e))
+    assert _rows(late.report()) == _rows(in_order.report())
+
+
 def test_incremental_load_stops_at_a_missing_file(spark, sf0001):
     import datetime as dt
 
@@ -66,7 +104,7 @@ def test_incremental_load_stops_at_a_missing_file(spark, sf0001):
     listing_df = spark.createDataFrame([(p, 1, when) for p in listing], "path string, size_bytes bigint, modified_at timestamp_ntz")
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    status, moved = incremental_load(spark, Inputs(spark, sf0001), wh, listing_df)
+    status, moved = incremental_load(Inputs(spark, sf0001), wh, listing_df)
     got = {r.batch_date: (r.status, r.terminals_file) for r in status.collect()}
     assert got == {days[2]: ("loaded", names(days[2])[2]), days[3]: ("waiting", None),
                    days[4]: ("waiting", names(days[4])[2])}
@@ -75,6 +113,6 @@ def test_incremental_load_stops_at_a_missing_file(spark, sf0001):
     assert {f"archive/{n}.backup" for n in names(days[2])} <= paths
     assert not set(names(days[2])) & paths and set(names(days[3])[:2]) <= paths
     # A rerun with the moved listing loads nothing new.
-    status2, _ = incremental_load(spark, Inputs(spark, sf0001), wh, moved)
+    status2, _ = incremental_load(Inputs(spark, sf0001), wh, moved)
     assert [r.status for r in status2.collect()] == ["waiting", "waiting"]
     assert wh.finished_days() == days[:3]
