@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cardwarden import schemas
 from cardwarden.operators.owners import card_owners, client_contacts
 from cardwarden.operators.sequences import previous_rows
-from cardwarden.plans import fraud
+from cardwarden.plans import replay
 from cardwarden.plans import rules as R
 
 LOADED = dt.datetime(2026, 3, 3)
