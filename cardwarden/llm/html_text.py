@@ -30,7 +30,7 @@ _BLOCKS = frozenset(
 )
 _DROPPED = frozenset("aside audio button canvas dialog footer form iframe math menu nav noscript object select svg template textarea title video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id and role that mark a part as something else than the article.
+#: Whole names in class, id and role that mark a part as something else than the article.
 _PARTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar masthead footer comment comments disqus replies related recommended share sharing "
@@ -39,15 +39,50 @@ _PARTS = frozenset(
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I
 )
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_other_part(tag: str, attributes: str, in_article: bool, holds_article: bool) -> bool:
     if tag in _DROPPED or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or holds_article or tag in ("html", "body"):
         return False
-    return any(not _PARTS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for _, value in _MARKS.findall(attributes))
+    return any(not _PARTS.isdisjoint(value.strip("\"'").lower().split()) for _, value in _MARKS.findall(attributes))
+
+
+def _article_holders(html: str) -> set[int]:
+    """Where the elements start that are an article or have one inside; their names never make them another part."""
+    if not _ARTICLE.search(html):
+        return set()
+    holders: set[int] = set()
+    opened: dict[str, list[int]] = {}
+    last = -1
+
+    def close(tag: str, every: bool = False) -> None:
+        starts = opened.get(tag)
+        while starts:
+            if (start := starts.pop()) <= last:
+                holders.add(start)
+            if not every:
+                break
+
+    for token in _TOKEN.finditer(html):
+        tag = (token[3] or "").lower()
+        if not tag or tag in _VOID:
+            continue
+        if token[2]:
+            close(tag)
+        if tag in _BLOCKS:  # p and li may end without a closing tag
+            for loose in ("p", "li") if token[2] else (tag,) if tag in ("p", "li") else ():
+                close(loose, every=True)
+        if not token[2]:
+            opened.setdefault(tag, []).append(token.start())
+            if tag in ("article", "main"):
+                last = token.start()
+    for tag in opened:
+        close(tag, every=True)
+    return holders
 
 
 def text_blocks(html: str) -> tuple[list[str], bool]:
@@ -55,6 +90,7 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
     blocks: list[tuple[str, bool]] = []
     inline: list[str] = []
     skipped, depth, article, marked, at = "", 0, 0, False, 0
+    holders = _article_holders(html)
 
     def close_block() -> None:
         if inline and (text := " ".join(unescape("".join(inline)).split())):
@@ -83,7 +119,7 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
             close_block()
         elif tag in ("br", "td", "th"):
             inline.append(" ")
-        if not closes and tag not in _VOID and _is_other_part(tag, token[4], article > 0):
+        if not closes and tag not in _VOID and _is_other_part(tag, token[4], article > 0, token.start() in holders):
             skipped, depth = tag, 1
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if closes else 1))
