@@ -3,8 +3,9 @@
 A page that marks its article is read by its markup: the text blocks of the
 article, without the parts that menus, adverts, forms, comments and the like
 occupy.  Pages without such marks are compared with other pages of their host.
-All their words are put end to end and their suffixes sorted; long word sequences
-that stand in several pages are boilerplate and go, unique runs stay.
+The suffixes of all pages of the host, however many, are grouped by their first
+words; beginnings that stand in several pages are boilerplate and go, unique runs
+stay.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from cardwarden.llm import text_batches as T
 
 REPEATED_WORDS = 6  # shortest word sequence that counts as boilerplate
 REPEATED_PAGES = 3  # distinct pages of a host that must hold it
-HOST_PAGES = 2000  # pages of one host that are compared in one task
 
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -131,69 +131,69 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
     return (kept, True) if marked and kept else ([text for text, _ in blocks], False)
 
 
-def repeated_words(pages: list[np.ndarray], length: int = REPEATED_WORDS, least: int = REPEATED_PAGES) -> np.ndarray:
-    """Which words, all pages end to end, lie in a sequence of ``length`` that ``least`` pages hold.
-
-    The suffixes are sorted by their first ``length`` words, doubling the sorted
-    length each time; equal beginnings then stand side by side.
-    """
-    page = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
-    total, covered = len(page), np.zeros(len(page) + 1, np.int64)
-    if not total:
-        return np.zeros(0, bool)
-    rank, size = np.unique(np.concatenate(pages), return_inverse=True)[1], 1
-    ends = np.cumsum([len(p) for p in pages])[page]
-    while size < length:
-        step = min(size, length - size)
-        after = np.full(total, -1)
-        after[: total - step] = rank[step:]
-        rank, size = np.unique(rank * (total + 1) + after + 1, return_inverse=True)[1], size + step
-    whole = np.flatnonzero(np.arange(total) + length <= ends)
-    suffixes = whole[np.lexsort((page[whole], rank[whole]))]
-    if len(suffixes):
-        first = np.append(True, (rank[suffixes][1:] != rank[suffixes][:-1]))
-        other = first | np.append(True, page[suffixes][1:] != page[suffixes][:-1])
-        group = np.cumsum(first) - 1
-        common = suffixes[(np.bincount(group, other) >= least)[group]]
-        np.add.at(covered, common, 1)
-        np.add.at(covered, common + length, -1)
-    return np.cumsum(covered)[:total] > 0
-
-
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in T.pieces(batches, "html"):
         found = [text_blocks(html or "") for html in part["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array([b for b, _ in found], pa.list_(pa.string())), pa.array([m for _, m in found])], ["page_id", "url", "blocks", "marked"])
 
 
-def _without_boilerplate(table: pa.Table) -> pa.Table:
-    pages = [[block.split(" ") for block in blocks] for blocks in table["blocks"].to_pylist()]
-    numbers: dict[str, int] = {}
-    coded = [np.array([numbers.setdefault(w, len(numbers)) for block in page for w in block], np.int64) for page in pages]
-    gone, at, texts = repeated_words(coded).tolist(), 0, []
-    for page in pages:
-        blocks = []
-        for block in page:
-            blocks.append([w for w, g in zip(block, gone[at : at + len(block)]) if not g])
-            at += len(block)
-        texts.append([" ".join(b) for b in blocks if b])
-    return pa.table({"page_id": table["page_id"], "url": table["url"], "blocks": pa.array(texts, pa.list_(pa.string()))})
+def _beginnings(texts: pa.Array, length: int = REPEATED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each suffix of at least ``length`` words: its first word, a hash of its first ``length`` words, and its row."""
+    *_, hashes, rows = T.words(texts)
+    begins = T.window_hashes(hashes, length)
+    row = np.repeat(np.arange(len(texts)), np.diff(rows))
+    at = np.flatnonzero(np.arange(len(begins)) + length <= rows[1:][row[: len(begins)]])
+    return at, begins[at].view(np.int64), row[at]
+
+
+def _page_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's different beginnings."""
+    for part in T.pieces(batches, "text"):
+        _, begins, row = _beginnings(part["text"])
+        order = np.lexsort((begins, row))
+        begins, row = begins[order], row[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (begins[1:] != begins[:-1]) | (row[1:] != row[:-1])
+        yield pa.RecordBatch.from_arrays([part["row"], part["host"], T.lists(begins[new], np.bincount(row[new], minlength=part.num_rows), pa.int64())], ["row", "host", "begins"])
+
+
+def _without_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages without the words that their repeated sequences cover."""
+    for part in T.pieces(batches, "text"):
+        at, begins, row = _beginnings(part["text"])
+        cuts, texts = np.searchsorted(row, np.arange(part.num_rows + 1)), []
+        for i, blocks in enumerate(part["blocks"].to_pylist()):
+            words = [block.split(" ") for block in blocks]
+            if part["repeated"][i].is_valid:
+                a, b = cuts[i], cuts[i + 1]
+                found = at[a:b][np.isin(begins[a:b], part["repeated"][i].values.to_numpy())] - at[a]
+                total = sum(map(len, words))
+                gone = np.cumsum(np.bincount(found, minlength=total + 1) - np.bincount(found + REPEATED_WORDS, minlength=total + 1)) > 0
+                stays = iter((~gone).tolist())
+                words = [[w for w in block if next(stays)] for block in words]
+            texts.append([" ".join(block) for block in words if block])
+        yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
 
 
 def page_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` for every page: blocks in page order with an empty line between them.
 
     Null html counts as empty and gives an empty text; pages without a url are
-    treated as one host.  A large host is compared in groups of some thousand pages.
+    treated as one host.
     """
     kind = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    parsed = T.written(rows.mapInArrow(_extract, f"page_id {kind}, url string, blocks array<string>, marked boolean"), "page-blocks")
+    parsed = rows.mapInArrow(_extract, f"page_id {kind}, url string, blocks array<string>, marked boolean")
+    parsed = T.written(parsed.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]*)", 1), F.lit(""))
-    unmarked = parsed.where(~F.col("marked")).withColumn("host", host)
-    sizes = unmarked.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOST_PAGES).alias("groups"))
-    dealt = unmarked.join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-    unique = dealt.groupBy("host", "group").applyInArrow(lambda table: _without_boilerplate(table), f"page_id {kind}, url string, blocks array<string>")
+    unmarked = parsed.where(~F.col("marked")).select("row", "page_id", "url", "blocks", host.alias("host"), F.concat_ws("\n", "blocks").alias("text"))
+    suffixes = unmarked.select("row", "host", "text").mapInArrow(_page_suffixes, "row bigint, host string, begins array<bigint>").select("row", "host", F.explode("begins").alias("begin"))
+    # a page has each beginning once, so rows are pages; tasks count their own before the suffixes are dealt out
+    common = suffixes.groupBy("host", "begin").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= REPEATED_PAGES)
+    repeated = suffixes.join(common, ["host", "begin"]).groupBy("row").agg(F.collect_list("begin").alias("repeated"))
+    unique = unmarked.join(repeated, "row", "left").select("page_id", "url", "blocks", "text", "repeated").mapInArrow(
+        _without_boilerplate, f"page_id {kind}, url string, blocks array<string>"
+    )
     return parsed.where("marked").select("page_id", "url", "blocks").unionByName(unique).select("page_id", "url", F.concat_ws("\n\n", "blocks").alias("text"))
 
 
