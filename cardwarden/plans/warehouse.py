@@ -13,13 +13,15 @@ Each step writes only the days it has not written yet, a few per pass, so a stop
 job goes on after the last finished pass.  Passes of any length give the same tables
 as one night at a time: the SCD2 fold and the report replay are both defined day by
 day.  A day that turns up after later days were loaded is put in its place: it and
-all later days are loaded again, in order.
+all later days are loaded again, in order.  So is a day whose raw rows have changed
+since, by their number and checksum; one whose raw rows are gone keeps what is stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterator, Sequence
+import hashlib
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,32 +114,46 @@ class Warehouse:
 
     # --- steps -------------------------------------------------------------------
 
-    def _passes(self, table: str, days: Collection[dt.date]) -> Iterator[tuple[list[dt.date], list[dt.date]]]:
-        """The days of ``table`` to write, a pass at a time, each with all written days before it."""
-        written = set(self.store.days(table))
-        missing = set(days) - written
-        if not missing:
-            return
-        wanted = sorted(written | missing)
-        first = wanted.index(min(missing))
+    def _contents(self, entities: Sequence[schemas.Entity], days: Sequence[dt.date]) -> dict[dt.date, str]:
+        """For each of the ordered ``days`` a digest of its staged raw rows and those of all days before it."""
+        held, digest, out = self.store.contents(), hashlib.sha256(), {}
+        for day in days:
+            digest.update(repr((day, [held.get(f"batches/{e.name}", {}).get(day) for e in entities])).encode())
+            out[day] = digest.hexdigest()
+        return out
+
+    def _passes(self, table: str, entities: Sequence[schemas.Entity], days: Collection[dt.date]) -> Iterator[tuple[list[dt.date], list[dt.date]]]:
+        """The days of ``table`` to write, a pass at a time, each with all written days before it.
+
+        They start with the first day that is missing or was derived from other rows than are staged now.
+        """
+        written = self.store.contents().get(table, {})
+        wanted = sorted({*written, *days})
+        contents = self._contents(entities, wanted)
+        first = next((i for i, day in enumerate(wanted) if written.get(day) != contents[day]), len(wanted))
         for start in range(first, len(wanted), self.days_per_pass):
             yield wanted[start:start + self.days_per_pass], wanted[:start]
 
     def stage(self, inputs: Inputs, entity: schemas.Entity, days: Collection[dt.date]) -> None:
-        """Validate and type the raw rows of days not staged yet."""
-        missing = sorted(set(days) - set(self.store.days(f"batches/{entity.name}")))
+        """Validate and type the raw rows of days that are not staged yet or have changed since."""
+        held = self.store.contents().get(f"batches/{entity.name}", {})
+        contents = inputs.day_contents(entity, days)
+        missing = sorted(d for d in set(days) if d not in held or contents.get(d, held[d]) != held[d])
         if missing:
-            self._stage(inputs, entity, missing)
+            self._stage(inputs, entity, missing, contents)
 
-    def _stage(self, inputs: Inputs, entity: schemas.Entity, days: Sequence[dt.date]) -> None:
+    def _stage(self, inputs: Inputs, entity: schemas.Entity, days: Sequence[dt.date], contents: Mapping[dt.date, str]) -> None:
         outcome = (F.when(F.col("reason").isNotNull(), "quarantined").when(F.col("repeated"), "repeated").otherwise("typed"))
         rows = S.classify_rows(inputs.raw_days(entity, days), entity)
-        self.store.write(f"batches/{entity.name}", rows.withColumn("outcome", outcome).drop("repeated"), days)
+        self.store.write(f"batches/{entity.name}", rows.withColumn("outcome", outcome).drop("repeated"), days, contents)
 
     def merge(self, inputs: Inputs, entity: schemas.Entity, days: Collection[dt.date]) -> None:
-        """Merge the typed batches of days not merged yet into the entity's history."""
-        for now, before in self._passes(f"versions/{entity.name}", days):
-            self.stage(inputs, entity, now)
+        """Bring the entity's history up to date with the raw rows of ``days`` and of all days merged before."""
+        self.stage(inputs, entity, {*days, *self.store.days(f"versions/{entity.name}")})
+        self._merge_staged(entity, days)
+
+    def _merge_staged(self, entity: schemas.Entity, days: Collection[dt.date]) -> None:
+        for now, before in self._passes(f"versions/{entity.name}", [entity], days):
             self._merge(entity, now, before)
 
     def _merge(self, entity: schemas.Entity, now: list[dt.date], before: list[dt.date]) -> None:
@@ -151,22 +167,24 @@ class Warehouse:
             current = H.current_versions(H.history_from_log(earlier, entity), entity)
         protected = S.protected_keys(self.batches(entity, now), entity) if entity.snapshot else None
         opened = H.merge_days(typed, entity, now, protected=protected, prior_current=current)
-        self.store.write(f"versions/{entity.name}", opened.drop("next_from"), now)
+        self.store.write(f"versions/{entity.name}", opened.drop("next_from"), now, self._contents([entity], before + now))
 
-    def append_findings(self, inputs: Inputs, days: Collection[dt.date]) -> None:
-        """Run the fraud rules for days without a report and append what no earlier day reported."""
-        for now, before in self._passes("report", days):
-            found = replay_report(self.rule_inputs(inputs, before + now), now, self.report(before) if before else None)
-            self.store.write("report", found.withColumnRenamed("run_date", "batch_date"), now)
+    def _write_report(self, found: DataFrame, now: Sequence[dt.date], before: Sequence[dt.date]) -> None:
+        self.store.write("report", found.withColumnRenamed("run_date", "batch_date"), now, self._contents(schemas.ENTITIES, [*before, *now]))
 
     def load(self, inputs: Inputs, days: Collection[dt.date]) -> list[dt.date]:
-        """Load the complete ``days`` that are not finished yet; returns the days loaded by this call."""
-        todo = [day for now, _ in self._passes("report", days) for day in now]
+        """Load the complete ``days`` that are not finished yet or have changed; returns the days loaded by this call."""
+        for entity in schemas.ENTITIES:
+            self.stage(inputs, entity, {*days, *self.finished_days()})
+        todo = [day for now, _ in self._passes("report", schemas.ENTITIES, days) for day in now]
+        finished = [day for day in self.finished_days() if day not in todo]
         for start in range(0, len(todo), self.days_per_pass):
             now = todo[start:start + self.days_per_pass]
             for entity in schemas.ENTITIES:
-                self.merge(inputs, entity, now)
-            self.append_findings(inputs, now)
+                self._merge_staged(entity, now)
+            found = replay_report(self.rule_inputs(inputs, finished + now), now, self.report(finished) if finished else None)
+            self._write_report(found, now, finished)
+            finished += now
         return todo
 
     # --- maintenance ---------------------------------------------------------------
@@ -176,13 +194,13 @@ class Warehouse:
         if not days:
             return
         found = replay_report(self.rule_inputs(inputs, days), days)
-        self.store.write("report", found.withColumnRenamed("run_date", "batch_date"), days)
+        self._write_report(found, days, [])
 
     def rebuild_histories(self, inputs: Inputs, days: Sequence[dt.date]) -> None:
         """Replace the histories of ``days``, the first loaded ones, from the raw files; the report stays."""
         for entity in schemas.ENTITIES:
             if days:
-                self._stage(inputs, entity, days)
+                self._stage(inputs, entity, days, inputs.day_contents(entity, days))
                 self._merge(entity, list(days), [])
 
 

@@ -3,8 +3,9 @@
 Every pass of a table goes to a folder of its own, and a small log names, for each
 table and day, the pass that holds it.  The log entry is written last, so readers
 see a pass completely or not at all, a crashed pass is never read, and a day that
-is written again replaces its earlier rows at once.  Nothing is overwritten or
-deleted, which also suits object stores.  One job at a time may write.
+is written again replaces its earlier rows at once.  The log also says from what
+content each day was derived, so readers can tell when that has changed.  Nothing is
+overwritten or deleted, which also suits object stores.  One job at a time may write.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.session import checkpoint_root
 
-LOG_SCHEMA = "table_name string, batch_date date, pass_no bigint, pass string"
+LOG_SCHEMA = "table_name string, batch_date date, pass_no bigint, pass string, content string"
 
 
 def file_system(spark: SparkSession, path: str):
@@ -69,14 +70,21 @@ class DayStore:
     def days(self, table: str) -> list[dt.date]:
         return sorted(self.passes(table))
 
-    def write(self, table: str, rows: DataFrame, days: Collection[dt.date]) -> None:
-        """Write ``rows`` (with ``batch_date``) as the whole content of ``days``."""
+    def contents(self) -> dict[str, dict[dt.date, str | None]]:
+        """For each table and written day, what ``write`` was told of the day's source."""
+        found: dict[str, dict[dt.date, str | None]] = {}
+        for e in sorted(self._log(), key=lambda e: e.pass_no):
+            found.setdefault(e.table_name, {})[e.batch_date] = e.content
+        return found
+
+    def write(self, table: str, rows: DataFrame, days: Collection[dt.date], contents: Mapping[dt.date, str]) -> None:
+        """Write ``rows`` (with ``batch_date``) as all that ``days`` hold, derived from sources of these ``contents``."""
         number = max((e.pass_no for e in self._log()), default=0) + 1
         name = f"p{number}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives each day a few files of the advised size, however many tasks there are.
         (rows.hint("rebalance", F.col("batch_date")).write.partitionBy("batch_date")
          .parquet(f"{self.root}/{table}/pass={name}"))
-        entries = [(table, day, number, name) for day in days]
+        entries = [(table, day, number, name, contents.get(day)) for day in days]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     def read(self, table: str, schema: str, days: Collection[dt.date] | None = None) -> DataFrame:

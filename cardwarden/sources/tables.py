@@ -10,7 +10,9 @@ Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +70,10 @@ class Inputs:
     def raw_days(self, entity, days) -> DataFrame:
         """Raw rows of some days' files; the scan skips row groups of other files."""
         return self.raw(entity).where(F.col("file_name").isin([entity.file_of(d) for d in days]))
+
+    def day_contents(self, entity, days: Collection[dt.date]) -> dict[dt.date, str]:
+        """Row count and checksum of each day's raw rows, in any order; days without rows are left out."""
+        raw, day_of = self.raw_days(entity, days), {entity.file_of(d): d for d in days}
+        row = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])  # the hash itself passes over nulls
+        found = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(38,0)")).alias("checksum"))
+        return {day_of[r["file_name"]]: f"{r['n']}:{r['checksum']}" for r in found.collect()}  # a row per day

@@ -79,6 +79,29 @@ def test_a_late_day_is_put_in_its_place(spark, sf0001):
     assert _rows(late.report()) == _rows(in_order.report())
 
 
+def test_changed_raw_rows_are_loaded_again(spark, sf0001):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = Inputs(spark, sf0001)
+    days = complete_days(source)[:3]
+    for entity in schemas.ENTITIES:
+        source.raw_days(entity, days).write.parquet(f"{tables}/{entity.raw_table}.parquet")
+    first = Loaded(spark, tables)
+    before = first.history(schemas.TRANSACTIONS).count()
+
+    # A made-up row that comes later, in a file of its own, for the second day.
+    extra = source.raw_days(schemas.TRANSACTIONS, days[1:2]).limit(1).withColumn("transaction_id", F.lit("99999999999"))
+    extra.write.mode("append").parquet(f"{tables}/txn_file.parquet")
+    again = Loaded(spark, tables)
+    assert again.warehouse.store.root == first.warehouse.store.root
+    after = _rows(again.history(schemas.TRANSACTIONS))
+    assert len(after) == before + 1
+    fresh = Loaded(spark, tables, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert _rows(fresh.history(schemas.TRANSACTIONS)) == after
+    held = again.warehouse.store.passes("versions/transactions")
+    again.history(schemas.TRANSACTIONS)
+    assert again.warehouse.store.passes("versions/transactions") == held
+
+
 def test_incremental_load_stops_at_a_missing_file(spark, sf0001):
     import datetime as dt
 
