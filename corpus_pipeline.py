@@ -31,10 +31,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates; all rows without an id stay."""
-    classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    first = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """One row of each class of near duplicates: that with the smallest id, or any where ids are equal or missing."""
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("__row").alias("row"))
+    classes = near_duplicates.near_duplicate_classes(rows.select(key.alias("key"), "text"), "key")
+    first = classes.where(F.col("key.row") == F.col("class_id.row")).select(F.col("key.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
