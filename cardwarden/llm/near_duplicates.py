@@ -115,16 +115,16 @@ def _compare(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("candidates")
         names, groups = table["text_set"].to_pylist(), np.array(table["candidates"].to_pylist(), object)
-        lists, sides = table["shingles"].combine_chunks(), table["side"].to_numpy()
+        lists, sides, within = table["shingles"].combine_chunks(), table["side"].to_numpy(), table["within"].to_numpy()
         flat, cuts = lists.values.to_numpy(), lists.offsets.to_numpy()
         out: list[tuple[bytes, int, bytes]] = []
         starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
         for a, b in zip(starts, [*starts[1:], len(names)]):
-            if b - a < 2:
+            side = sides[a:b]
+            if b - a < 2 or not within[a] and side.min() == side.max():
                 continue
             linked = alike([flat[cuts[i] : cuts[i + 1]] for i in range(a, b)], threshold)
-            side = sides[a:b]
-            if side.any():  # two different blocks: links inside one of them are counted where it meets itself
+            if not within[a]:  # two different blocks: links inside one of them are counted where it meets itself
                 linked &= side[:, None] != side[None, :]
             label = np.arange(b - a)
             while True:
@@ -178,7 +178,7 @@ def near_duplicate_classes(
     block = F.pmod(F.xxhash64("text_set"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = sets.select("*", block.alias("block"), other).select(
-        "text_set", "candidates", "shingles", (F.col("block") > F.col("other")).cast("int").alias("side"),
+        "text_set", "candidates", "shingles", (F.col("block") > F.col("other")).cast("int").alias("side"), (F.col("block") == F.col("other")).alias("within"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("candidates"), F.lit(tasks))).otherwise(F.xxhash64("candidates", F.least("block", "other"), F.greatest("block", "other"))).alias("task"),
     )
     links = T.written(dealt.groupBy("task").applyInArrow(_compare(threshold), "text_set binary, n_links bigint, joined_to binary"), "links")
