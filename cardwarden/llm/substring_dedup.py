@@ -126,6 +126,8 @@ def remove_repeated_passages(
     )
     shape = f"id {kind}, copy string, keys array<bigint>"
     lengths = sequence_lengths(window, shortest)
+    # keys are kept for each id and text, so that many rows without an id never form one group
+    part = F.xxhash64("copy").alias("part")
 
     found = T.written(rows.mapInArrow(_repeated_keys(lengths[0], window), shape), "passages")
     # later copies of a text lose every window; only the first copy goes on
@@ -133,24 +135,25 @@ def remove_repeated_passages(
     later = T.written(
         found.select("id", "copy").join(copies, "copy").where("first < id or (id is null and first is not null)").select("id", "copy").distinct(), "later-copies"
     )
-    known = found.join(later, found.id.eqNullSafe(later.id) & (found.copy == later.copy), "left_anti").select("id", "keys")
+    known = found.join(later, found.id.eqNullSafe(later.id) & (found.copy == later.copy), "left_anti").select(found.id, F.xxhash64(found.copy).alias("part"), "keys")
     for i, length in enumerate(lengths):
         if i:
-            known = known.withColumnRenamed("id", "of")
-            tried = rows.join(known, F.col("id").eqNullSafe(F.col("of"))).select("id", "copy", "text", "keys")
-            known = T.written(tried.mapInArrow(_repeated_keys(length, window), shape), "passages").select("id", "keys")
-        single = known.select("id", F.explode("keys").alias("key"))
+            known = known.toDF("of", "of_part", "keys")
+            tried = rows.join(known, F.col("id").eqNullSafe(F.col("of")) & (part == F.col("of_part"))).select("id", "copy", "text", "keys")
+            known = T.written(tried.mapInArrow(_repeated_keys(length, window), shape), "passages").select("id", part, "keys")
+        single = known.select("id", "part", F.explode("keys").alias("key"))
         shared = single.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
         single = single.join(shared, "key")
         if length == window:
             single = single.where("first < id or (id is null and first is not null)")
-        known = single.groupBy("id").agg(F.collect_set("key").alias("keys"))
+        known = single.groupBy("id", "part").agg(F.collect_set("key").alias("keys"))
 
     every = F.lit(None).cast("array<bigint>")
-    cuts = known.select("id", F.lit(None).cast("string").alias("copy"), "keys", F.lit(False).alias("later")).unionByName(later.select("id", "copy", every.alias("keys"), F.lit(True).alias("later")))
-    cuts = cuts.groupBy("id").agg(F.first("keys", True).alias("keys"), F.collect_set("copy").alias("copies"))
+    cuts = known.select("id", "part", F.lit(None).cast("string").alias("copy"), "keys", F.lit(False).alias("later")).unionByName(later.select("id", part, "copy", every.alias("keys"), F.lit(True).alias("later")))
+    cuts = cuts.groupBy("id", "part").agg(F.first("keys", True).alias("keys"), F.collect_set("copy").alias("copies"))
     own = docs.drop("kept_text", "n_words", "n_removed")
-    joined = own.join(cuts.select(F.col("id").alias("__id"), F.col("keys").alias("__keys"), F.col("copies").alias("__copies")), F.col(id_column).eqNullSafe(F.col("__id")), "left").select(
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(F.md5(text_column), F.lit(""))) == F.col("__part"))
+    joined = own.join(cuts.toDF("__id", "__part", "__keys", "__copies"), same, "left").select(
         *own.columns, F.col(text_column).alias("__text"), "__keys", F.array_contains("__copies", F.md5(text_column)).alias("__later")
     )
     out = own.withColumns({"kept_text": F.lit("").cast("string"), "n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
