@@ -166,7 +166,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_column
         F.col(id_column).cast("bigint").alias("vec_id"), F.col(vector_column).cast("array<float>").alias("vector"), F.size(vector_column).alias("size"), is_query.alias("asked")
     )
     counts = rows.agg(F.count(F.lit(1)), F.count_if("asked")).first()
-    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(1, ceil(n / shard)))).cast("int")
+    parts = lambda n: max(1, ceil(n / shard))
+    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(parts(n))).cast("int")
     index = T.written(
         rows.select("vec_id", "vector", "size", deal(counts[0]).alias("shard")).groupBy("size", "shard")
         .applyInArrow(_index, "size int, shard int, vec_ids array<bigint>, vectors array<float>, layers array<int>, members array<int>, links array<int>"),
@@ -176,7 +177,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_column
         _block, "of_size int, block int, query_ids array<bigint>, queries array<float>"
     )
     # every block of queries meets every shard once; a pair is one row of a few megabytes, dealt to a task of its own
-    pairs = index.join(blocks, F.col("size") == F.col("of_size")).repartition(F.col("shard"), F.col("block"))
+    blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts(counts[0]) - 1))).alias("of_shard"))
+    pairs = index.join(blocks, (F.col("size") == F.col("of_size")) & (F.col("shard") == F.col("of_shard"))).repartition(F.col("shard"), F.col("block"))
     found = pairs.select("size", "vec_ids", "vectors", "layers", "members", "links", "query_ids", "queries").mapInArrow(_search(k), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
