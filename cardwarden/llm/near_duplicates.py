@@ -1,9 +1,9 @@
 """Similarity join of documents on their word shingles: which texts are at least 80 % alike.
 
-Every text is the set of its five-word shingles.  A forest of prefix trees over
-MinHash signatures proposes pairs: texts that share the first labels of a
-signature in any tree meet.  The prefix is the longest one with which a pair at
-the threshold still meets with the wanted probability.  Each proposed group is
+Every text is the set of its five-word shingles.  Banded MinHash signatures propose
+pairs: the labels of each band are hashed into one key, and texts that share a key
+meet.  A band has as many labels as still let a pair at the threshold meet with the
+wanted probability.  Each proposed group is
 then compared exactly, in blocks of bounded size, so a large group of near copies
 is spread over many tasks and no task or table ever lists its pairs.
 """
