@@ -27,7 +27,7 @@ TOP = 2000
 LONGEST = 4
 BITS = 1 << 24
 TRIE_PHRASES = 500_000  # phrases in one trie; further ones take further passes over the texts
-_TEXT_BYTES = 1 << 21
+_TEXT_BYTES = 1 << 20
 _POSITIONS = 2_000_000  # phrase positions a task sums up before it passes them on
 
 _ENDS_PIECE, _IN_WORD = np.zeros(256, bool), np.ones(256, bool)
@@ -36,6 +36,7 @@ _IN_WORD[list(b".,;:!?\n\x0b\x0c\r \t")] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORDS = ["a", "b", "c", "d"]  # columns of a phrase's word hashes, 0 where it has ended
 
 
 @dataclass
@@ -110,16 +111,16 @@ def _longer_places(w: Words, field: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(3, np.flatnonzero(three)), (4, np.flatnonzero(three[:-1] & frequent[2:]))]
 
 
-def _proposals(field, places: Callable, least: int):
-    """Task function: phrases that may be frequent, as word hashes, and how far each takes the minimum."""
+def _proposals(field, places: Callable, longest: int, least: int):
+    """Task function: phrases that may be frequent, as ``longest`` word hashes, and how far each takes the minimum."""
 
     def summed(blocks: list[np.ndarray]) -> pa.RecordBatch:
-        phrases = np.concatenate(blocks, axis=1) if blocks else np.zeros((LONGEST, 0), np.uint64)
+        phrases = np.concatenate(blocks, axis=1) if blocks else np.zeros((longest, 0), np.uint64)
         keys = phrases[0]
         for word in phrases[1:]:
             keys = _joint(keys, word)
         _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*[pa.array(word[at].view(np.int64)) for word in phrases], pa.array(np.minimum(counts, least))], ["a", "b", "c", "d", "reached"])
+        return pa.RecordBatch.from_arrays([*[pa.array(word[at].view(np.int64)) for word in phrases], pa.array(np.minimum(counts, least))], [*_WORDS[:longest], "reached"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held = [], 0
@@ -128,7 +129,7 @@ def _proposals(field, places: Callable, least: int):
             if len(w.hashes) < 2:
                 continue
             for size, at in places(w, field.value):
-                block = np.zeros((LONGEST, len(at)), np.uint64)
+                block = np.zeros((longest, len(at)), np.uint64)
                 for k in range(size):
                     block[k] = w.hashes[at + k]
                 blocks.append(block)
@@ -240,7 +241,7 @@ def _phrase_counts(trie):
         for part in T.pieces(batches, "text", _TEXT_BYTES):
             total += trie.value.count(read_words(part["text"], part["lang"]))
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([*[pa.array(word[found].view(np.int64)) for word in trie.value.phrases], pa.array(total[found])], ["a", "b", "c", "d", "n"])
+        yield pa.RecordBatch.from_arrays([*[pa.array(word[found].view(np.int64)) for word in trie.value.phrases], pa.array(total[found])], [*_WORDS, "n"])
 
     return run
 
@@ -251,11 +252,11 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = T
     tries = -(-candidates.count() // trie_phrases)
     total = spark.createDataFrame([], "a bigint, b bigint, c bigint, d bigint, n bigint")
     for number in range(tries):
-        own = candidates.where(F.pmod(F.xxhash64("a", "b", "c", "d"), F.lit(tries)) == number).toArrow()
+        own = candidates.where(F.pmod(F.xxhash64(*_WORDS), F.lit(tries)) == number).toArrow()
         if own.num_rows:
             trie = spark.sparkContext.broadcast(DoubleArrayTrie(np.stack([c.to_numpy().view(np.uint64) for c in own.columns])))
             found = texts.mapInArrow(_phrase_counts(trie), "a bigint, b bigint, c bigint, d bigint, n bigint")
-            total = total.unionByName(T.written(found.groupBy("a", "b", "c", "d").agg(F.sum("n").alias("n")), f"phrase-counts-{number}"))
+            total = total.unionByName(T.written(found.groupBy(*_WORDS).agg(F.sum("n").alias("n")), f"phrase-counts-{number}"))
             trie.unpersist()
     return total
 
@@ -283,14 +284,17 @@ def collocations(docs: DataFrame, text_column: str = "text", language_column: st
     words = T.written(counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
     frequent = words.where(F.col("n") >= least)
 
-    def proposed(field, places: Callable) -> DataFrame:
-        found = texts.mapInArrow(_proposals(field, places, least), "a bigint, b bigint, c bigint, d bigint, reached bigint")
-        return found.groupBy("a", "b", "c", "d").agg(F.sum("reached").alias("reached")).where(F.col("reached") >= least).drop("reached")
-
-    pairs = T.written(proposed(_bit_field(spark, frequent.select("hash")), _pair_places), "pairs")
-    longer = T.written(proposed(_bit_field(spark, pairs.select("a", "b").mapInArrow(_pair_hashes, "hash bigint")), _longer_places), "longer-phrases")
-    counts = count_phrases(texts, pairs.unionByName(longer), trie_phrases).where(F.col("n") >= least)
-    phrases = T.written(counts.select(F.filter(F.array("a", "b", "c", "d"), lambda x: x != 0).alias("words"), F.col("n").alias("a")), "phrases")
+    def proposed(known: DataFrame, places: Callable, longest: int) -> DataFrame:
+        words = _WORDS[:longest]
+        found = texts.mapInArrow(_proposals(_bit_field(spark, known), places, longest, least), ", ".join(f"{c} bigint" for c in [*words, "reached"]))
+        may_be = found.groupBy(*words).agg(F.sum("reached").alias("reached")).where(F.col("reached") >= least)
+        return T.written(may_be.select(*words), f"phrases-of-{longest}")
+
+    pairs = proposed(frequent.select("hash"), _pair_places, 2)
+    longer = proposed(pairs.mapInArrow(_pair_hashes, "hash bigint"), _longer_places, 4)
+    candidates = pairs.select("a", "b", F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d")).unionByName(longer)
+    counts = count_phrases(texts, candidates, trie_phrases).where(F.col("n") >= least)
+    phrases = T.written(counts.select(F.filter(F.array(*_WORDS), lambda x: x != 0).alias("words"), F.col("n").alias("a")), "phrases")
 
     parts = phrases.select("words", F.col("a").alias("n")).unionByName(frequent.select(F.array("hash").alias("words"), "n"))
     cut = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
