@@ -35,8 +35,10 @@ _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 _IN_WORD[list(b".,;:!?\n\x0b\x0c\r \t")] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(0xFFFFFFFF)
 _WORDS = ["a", "b", "c", "d"]  # columns of a phrase's word hashes, 0 where it has ended
+_PAIRS = ["first", "second"]
+_BLOCK = 4096  # phrases whose counts travel together
 
 
 @dataclass
@@ -61,7 +63,7 @@ def read_words(texts: pa.Array, languages: pa.Array) -> Words:
     *_, names, _ = T.words(pa.array([f"l{name}".encode().hex() for name in coded.dictionary.to_pylist()], pa.string()))
     hashes = T.run_hashes(data, inside, starts, ends)
     if len(hashes):
-        hashes = T.mix(hashes ^ names[coded.indices.to_numpy()[rows]])
+        hashes = T.mix(hashes ^ names[coded.indices.to_numpy()[rows]]) | np.uint64(1)  # never 0, nor is its lower half
     pieces = np.cumsum(_ENDS_PIECE[data])[starts] if len(starts) else starts
     joined = np.zeros(len(starts), bool)
     joined[:-1] = (pieces[1:] == pieces[:-1]) & (rows[1:] == rows[:-1])
@@ -80,20 +82,23 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # --- candidates -----------------------------------------------------------------
 
 def _joint(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return T.mix(first * _FACTOR + second)
+    """Two words in one number, by the lower halves of their hashes."""
+    return (first & _HALF) << np.uint64(32) | second & _HALF
 
 
 def _bit_field(spark: SparkSession, hashes: DataFrame):
     """A broadcast field of ``BITS`` bits with one set for each value of the column ``hash``; it never grows."""
-    slot = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(BITS // 64 - 1)).alias("slot")
-    bits = F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")
+    rows = hashes.select(F.col("hash").bitwiseXOR(F.shiftrightunsigned("hash", 35)).alias("hash"))
+    slot = F.shiftrightunsigned("hash", 7).bitwiseAND(F.lit(BITS // 64 - 1)).alias("slot")
+    bits = F.expr("bit_or(shiftleft(1L, cast(shiftright(hash, 1) & 63 as int)))").alias("bits")
     field = np.zeros(BITS // 64, np.int64)
-    for row in hashes.groupBy(slot).agg(bits).toLocalIterator():  # at most BITS / 64 rows
+    for row in rows.groupBy(slot).agg(bits).toLocalIterator():  # at most BITS / 64 rows
         field[row.slot] = row.bits
     return spark.sparkContext.broadcast(field.view(np.uint64))
 
 
 def _is_set(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(35)) >> np.uint64(1)  # the lowest bit is always set
     words = field[(hashes >> np.uint64(6)) & np.uint64(len(field) - 1)]
     return (words >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
@@ -112,15 +117,18 @@ def _longer_places(w: Words, field: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _proposals(field, places: Callable, longest: int, least: int):
-    """Task function: phrases that may be frequent, as ``longest`` word hashes, and how far each takes the minimum."""
+    """Task function: phrases that may be frequent, two words in one number, and how far each takes the minimum."""
+    width = longest // 2
 
     def summed(blocks: list[np.ndarray]) -> pa.RecordBatch:
-        phrases = np.concatenate(blocks, axis=1) if blocks else np.zeros((longest, 0), np.uint64)
-        keys = phrases[0]
-        for word in phrases[1:]:
-            keys = _joint(keys, word)
-        _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*[pa.array(word[at].view(np.int64)) for word in phrases], pa.array(np.minimum(counts, least))], [*_WORDS[:longest], "reached"])
+        phrases = np.concatenate([np.zeros((width, 0), np.uint64), *blocks], axis=1)
+        order = np.lexsort(phrases)
+        phrases = phrases[:, order]
+        new = np.ones(len(order), bool)
+        new[1:] = (phrases[:, 1:] != phrases[:, :-1]).any(axis=0)
+        at = np.flatnonzero(new)
+        counts = np.diff(np.append(at, len(order)))
+        return pa.RecordBatch.from_arrays([*[pa.array(two[at].view(np.int64)) for two in phrases], pa.array(np.minimum(counts, least))], [*_PAIRS[:width], "reached"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held = [], 0
@@ -129,10 +137,8 @@ def _proposals(field, places: Callable, longest: int, least: int):
             if len(w.hashes) < 2:
                 continue
             for size, at in places(w, field.value):
-                block = np.zeros((longest, len(at)), np.uint64)
-                for k in range(size):
-                    block[k] = w.hashes[at + k]
-                blocks.append(block)
+                words = [w.hashes[at + k] if k < size else np.zeros(len(at), np.uint64) for k in range(longest)]
+                blocks.append(np.stack([_joint(*words[k : k + 2]) for k in range(0, longest, 2)]))
                 held += len(at)
             if held > _POSITIONS:
                 yield summed(blocks)
@@ -142,10 +148,13 @@ def _proposals(field, places: Callable, longest: int, least: int):
     return run
 
 
-def _pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first, second = (batch[c].to_numpy().view(np.uint64) for c in ("a", "b"))
-        yield pa.RecordBatch.from_arrays([pa.array(_joint(first, second).view(np.int64))], ["hash"])
+def _spelt_out(proposed: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Proposals as four whole hashes.  Words that share half a hash all get a candidate; those that are none count too little."""
+    halves = [F.shiftrightunsigned("first", 32), F.col("first").bitwiseAND(F.lit(int(_HALF))), F.shiftrightunsigned("second", 32), F.col("second").bitwiseAND(F.lit(int(_HALF)))]
+    out = proposed.select(*[half.alias(f"half_{c}") for half, c in zip(halves, _WORDS)])
+    for c in _WORDS:
+        out = out.join(frequent.select(F.col("hash").bitwiseAND(F.lit(int(_HALF))).alias(f"half_{c}"), F.col("hash").alias(c)), f"half_{c}", "left")
+    return out.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in _WORDS])
 
 
 # --- counting -------------------------------------------------------------------
@@ -236,12 +245,28 @@ class DoubleArrayTrie:
 
 
 def _phrase_counts(trie):
+    """Task function: how often each phrase occurs in the task's texts, in blocks of phrases."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(trie.value.phrases.shape[1], np.int64)
         for part in T.pieces(batches, "text", _TEXT_BYTES):
             total += trie.value.count(read_words(part["text"], part["lang"]))
+        blocks = [(i, total[start : start + _BLOCK]) for i, start in enumerate(range(0, len(total), _BLOCK))]
+        blocks = [(i, counts.astype("<u4" if counts.max() < 1 << 32 else "<u8").tobytes(), len(counts)) for i, counts in blocks if counts.any()]
+        yield pa.RecordBatch.from_pylist([{"block": i, "phrases": n, "counts": counts} for i, counts, n in blocks], pa.schema({"block": pa.int32(), "phrases": pa.int32(), "counts": pa.binary()}))
+
+    return run
+
+
+def _summed_counts(trie):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, block = np.zeros(0, np.int64), 0
+        for batch in batches:
+            for block, phrases, counts in zip(*(batch[c].to_pylist() for c in ("block", "phrases", "counts"))):
+                total = (total if len(total) else np.zeros(phrases, np.int64)) + np.frombuffer(counts, f"<u{len(counts) // phrases}")
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([*[pa.array(word[found].view(np.int64)) for word in trie.value.phrases], pa.array(total[found])], [*_WORDS, "n"])
+        words = trie.value.phrases[:, block * _BLOCK + found]
+        yield pa.RecordBatch.from_arrays([*[pa.array(word.view(np.int64)) for word in words], pa.array(total[found])], [*_WORDS, "n"])
 
     return run
 
@@ -255,8 +280,8 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = T
         own = candidates.where(F.pmod(F.xxhash64(*_WORDS), F.lit(tries)) == number).toArrow()
         if own.num_rows:
             trie = spark.sparkContext.broadcast(DoubleArrayTrie(np.stack([c.to_numpy().view(np.uint64) for c in own.columns])))
-            found = texts.mapInArrow(_phrase_counts(trie), "a bigint, b bigint, c bigint, d bigint, n bigint")
-            total = total.unionByName(T.written(found.groupBy(*_WORDS).agg(F.sum("n").alias("n")), f"phrase-counts-{number}"))
+            found = texts.mapInArrow(_phrase_counts(trie), "block int, phrases int, counts binary")
+            total = total.unionByName(T.written(found.groupBy("block").applyInArrow(_summed_counts(trie), total.schema), f"phrase-counts-{number}"))
             trie.unpersist()
     return total
 
@@ -285,14 +310,14 @@ def collocations(docs: DataFrame, text_column: str = "text", language_column: st
     frequent = words.where(F.col("n") >= least)
 
     def proposed(known: DataFrame, places: Callable, longest: int) -> DataFrame:
-        words = _WORDS[:longest]
-        found = texts.mapInArrow(_proposals(_bit_field(spark, known), places, longest, least), ", ".join(f"{c} bigint" for c in [*words, "reached"]))
-        may_be = found.groupBy(*words).agg(F.sum("reached").alias("reached")).where(F.col("reached") >= least)
-        return T.written(may_be.select(*words), f"phrases-of-{longest}")
+        columns = _PAIRS[: longest // 2]
+        found = texts.mapInArrow(_proposals(_bit_field(spark, known), places, longest, least), ", ".join(f"{c} bigint" for c in [*columns, "reached"]))
+        may_be = found.groupBy(*columns).agg(F.sum("reached").alias("reached")).where(F.col("reached") >= least)
+        return T.written(may_be.select(*columns), f"phrases-of-{longest}")
 
     pairs = proposed(frequent.select("hash"), _pair_places, 2)
-    longer = proposed(pairs.mapInArrow(_pair_hashes, "hash bigint"), _longer_places, 4)
-    candidates = pairs.select("a", "b", F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d")).unionByName(longer)
+    longer = proposed(pairs.select(F.col("first").alias("hash")), _longer_places, 4)
+    candidates = T.written(_spelt_out(pairs.withColumn("second", F.lit(0).cast("bigint")).unionByName(longer), frequent), "candidates")
     counts = count_phrases(texts, candidates, trie_phrases).where(F.col("n") >= least)
     phrases = T.written(counts.select(F.filter(F.array(*_WORDS), lambda x: x != 0).alias("words"), F.col("n").alias("a")), "phrases")
 
