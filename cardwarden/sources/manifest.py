@@ -63,8 +63,8 @@ def complete_days(inputs: Inputs) -> list[dt.date]:
     return loadable_prefix(days_by_kind(inputs))
 
 
-_ARCHIVE_PREFIX = "archive/"
-_ARCHIVE_SUFFIX = ".backup"
+ARCHIVE_PREFIX = "archive/"
+ARCHIVE_SUFFIX = ".backup"
 
 
 def classify_landing(listing: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def classify_landing(listing: DataFrame) -> DataFrame:
     under ``archive/`` with the suffix ``.backup`` (finished).
     """
     path = F.col("path")
-    archived = path.startswith(_ARCHIVE_PREFIX) & path.endswith(_ARCHIVE_SUFFIX)
+    archived = path.startswith(ARCHIVE_PREFIX) & path.endswith(ARCHIVE_SUFFIX)
     base = F.when(archived, F.regexp_extract(path, r"^archive/(.*)\.backup$", 1)).when(~path.contains("/"), path)
     with_base = listing.select(path, F.col("modified_at"), archived.alias("archived"), base.alias("base_name"))
     kind = None
