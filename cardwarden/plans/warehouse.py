@@ -37,7 +37,7 @@ from cardwarden.sources import manifest as M
 from cardwarden.sources.day_store import DayStore, lasting_dir
 from cardwarden.sources.tables import Inputs, table_path
 
-DAYS_PER_PASS = 10
+DAYS_PER_PASS = 31  # each pass has a fixed cost, so a new warehouse takes a month at a time
 
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz")

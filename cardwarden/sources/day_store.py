@@ -55,12 +55,15 @@ class DayStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._read: tuple[list, list] = ([], [])  # the log's files and their entries, as last read
 
     def _log(self) -> list:
-        path = f"{self.root}/log"
-        if not exists(self.spark, path):
-            return []
-        return self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()  # a row per table and day
+        """All entries, a row per table and day; read again only when the log has other files than before."""
+        fs, path = file_system(self.spark, f"{self.root}/log")
+        files = sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+        if files != self._read[0]:
+            self._read = (files, self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect())
+        return self._read[1]
 
     def passes(self, table: str) -> dict[dt.date, str]:
         """The pass that holds each written day of ``table``."""
