@@ -25,6 +25,7 @@ THRESHOLD = 0.8
 TREES = 24
 RECALL = 0.99999
 BLOCK_SHINGLES = 500_000
+BLOCK_TEXTS = 1000  # two blocks meet as a matrix of texts by texts
 _COLUMNS = 4096
 
 
@@ -99,9 +100,10 @@ def alike(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     row, column = row[used], place[column[used]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    for start in range(0, int(keep.sum()), _COLUMNS):
+    shared = int(keep.sum())
+    for start in range(0, shared, _COLUMNS):
         a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        held = np.zeros((len(sets), _COLUMNS), np.float32)
+        held = np.zeros((len(sets), min(_COLUMNS, shared - start)), np.float32)
         held[row[a:b], column[a:b] - start] = 1
         common += held @ held.T
     linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
@@ -168,7 +170,7 @@ def near_duplicate_classes(
     groups = connected_components(keys.join(meeting, "key").select("text_set", "least")).toDF("text_set", "candidates")
 
     sized = chosen.select("text_set", "id", "copy", "n_shingles").join(groups, "text_set")
-    sizes = sized.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sizes = sized.groupBy("candidates").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int").alias("blocks"))
     sized = T.written(sized.join(sizes, "candidates").select("text_set", F.col("id").alias("of_id"), F.col("copy").alias("of_copy"), "n_shingles", "candidates", "blocks"), "candidates")
     found = rows.join(sized, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("copy") == F.col("of_copy"))).select("text_set", "candidates", "blocks", "text")
     sets = found.mapInArrow(_sets(shingle), "text_set binary, candidates binary, blocks int, shingles array<bigint>").dropDuplicates(["text_set"])
