@@ -37,9 +37,10 @@ from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
-from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, hour_bucket, previous_rows, running_max
+from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, hour_bucket, previous_rows
 
 RUN = "run_date"
+NEARBY_ROWS = 8  # rows before each one among which a run's view of the sequence is looked up
 
 
 def _runs(df: DataFrame) -> list[str]:
@@ -66,10 +67,14 @@ def explode_runs(versions: DataFrame, run_days: Sequence[dt.date], seen: Column
     return versions.select("*", F.explode(visible).alias(RUN))
 
 
-def first_run(seen: Column, run_days: Sequence[dt.date]) -> Column:
-    """The earliest run day whose load time can see a row loaded at ``seen``."""
+def first_run(seen: Column, run_days: Sequence[dt.date], gone: Column | None = None) -> Column:
+    """The earliest run day whose load time can see what was loaded at ``seen`` and is ``gone`` from a later load on."""
     days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
-    return F.array_min(F.filter(days, lambda d: X.batch_ts(d) >= seen))
+    return F.array_min(F.filter(days, lambda d: (X.batch_ts(d) >= seen) & _not_gone(d, gone)))
+
+
+def _not_gone(day: Column, gone: Column | None) -> Column:
+    return F.lit(True) if gone is None else gone.isNull() | (X.batch_ts(day) < gone)
 
 
 def explode_dirty_runs(rows: DataFrame, run_days: Sequence[dt.date], seen: str) -> DataFrame:
@@ -94,25 +99,46 @@ def _id_bucket() -> Column:
     return F.substring("transaction_id", 1, 8)
 
 
-def split_in_order_cards(rows: DataFrame, order: Sequence[str], seen: str, bucket: Column, nulls_last: Sequence[str] = (),
-                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                         hot_keys: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows into cards whose load times never decrease along ``order`` and the rest.
+def recent_rows(rows: DataFrame, order: Sequence[str], fields: Sequence[str], seen: str, bucket: Column, nulls_last: Sequence[str] = (),
+                hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, hot_keys: list | None = None) -> DataFrame:
+    """``rows`` plus ``recent``: the last ``NEARBY_ROWS`` rows of the card before this one, nearest first.
 
-    For an in-order card, the rows a run sees are a prefix of its full
-    sequence, so a pattern over consecutive rows exists from the run that sees
-    its last row onwards and never goes away: one evaluation over the full
-    sequence gives every run's result.  Only the other cards (late rows,
-    corrections) need one evaluation per run.
+    Each has its place ``i`` from 0, its load time ``seen`` and ``fields``.
     """
-    flagged = running_max(rows, ["card_num"], list(order), seen, "_seen_max", bucket, hot_threshold,
-                          nulls_last=nulls_last, hot_keys=hot_keys)
-    late_cards = (
-        flagged.where(F.col(seen) < F.col("_seen_max")).select("card_num").distinct()
-    )
-    in_order = rows.join(late_cards, "card_num", "left_anti")
-    out_of_order = rows.join(late_cards, "card_num", "left_semi")
-    return in_order, out_of_order
+    held = rows.withColumn("_v", F.struct(F.col(seen).alias("seen"), *fields))
+    seq = previous_rows(held, ["card_num"], order, ["_v"], NEARBY_ROWS, bucket, nulls_last, hot_threshold, hot_keys)
+    lags = F.array(*[
+        F.when(F.col(f"prev{i}__v").isNotNull(), F.struct(F.lit(i - 1).alias("i"), F.col(f"prev{i}__v")["seen"].alias("seen"), *[F.col(f"prev{i}__v")[f].alias(f) for f in fields]))
+        for i in range(1, NEARBY_ROWS + 1)
+    ])
+    return seq.select(*rows.columns, F.array_compact(lags).alias("recent"))
+
+
+def windows_by_load(recent: DataFrame, k: int, seen: str) -> DataFrame:
+    """Every group of a row and the ``k`` rows before it that ever followed each other, as nightly runs saw them.
+
+    A late row comes between rows that were loaded before it.  So a row has one
+    group from its own load on, and another from each later load that put a row
+    among its last ``k``.  Adds ``before`` (nearest first), ``since``, the load that
+    made the group, and ``gone``, the load that broke it (NULL if none did).  Only
+    the row's neighbours are looked at, however many runs there are.
+    """
+    later = F.filter(F.transform("recent", lambda v: v["seen"]), lambda at: at > F.col(seen))
+    at = recent.withColumn("since", F.explode(F.array_distinct(F.concat(F.array(seen), later))))
+    at = at.withColumn("before", F.slice(F.filter("recent", lambda v: v["seen"] <= F.col("since")), 1, k))
+    newest = F.greatest(F.col(seen), F.array_max(F.transform("before", lambda v: v["seen"])))
+    between = F.filter("recent", lambda v: (v["i"] < F.get("before", F.lit(k - 1))["i"]) & (v["seen"] > F.col("since")))
+    return at.where((F.size("before") == k) & (newest == F.col("since"))).withColumn("gone", F.array_min(F.transform(between, lambda v: v["seen"])))
+
+
+def cards_out_of_reach(recent: DataFrame, k: int, seen: str) -> DataFrame | None:
+    """Cards with a row whose last ``k`` rows at its load lie deeper than ``recent`` goes; None if there are none.
+
+    That takes several rows in a row that came late, so there are few such cards, if any.
+    """
+    known = F.size(F.filter("recent", lambda v: v["seen"] <= F.col(seen)))
+    cards = recent.where((F.size("recent") == NEARBY_ROWS) & (known < k)).select("card_num").distinct()
+    return None if cards.isEmpty() else cards
 
 
 def _report(df: DataFrame, label: str, as_of: Column, runs: list[str]) -> DataFrame:
@@ -271,21 +297,24 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
     # A (transaction version, city) row is visible once both it and the city are loaded.
     joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"),
                            F.greatest("effective_from", "seen_from").alias("seen"))
-    in_order, out_of_order = split_in_order_cards(
-        joined, ["transaction_date", "transaction_id", "city", "seen"], "seen", hour_bucket(F.col("transaction_date")), nulls_last=["city"],
-        hot_threshold=hot_threshold, hot_keys=hot_keys)
-    # In-order cards: a hop exists from the run that sees its later row; the
-    # card's finding at a run is the earliest hop seen so far.
-    hops = hop_rows(in_order, hot_threshold, extra=["seen"], hot_keys=hot_keys).select(
-        "card_num", "transaction_date", first_run(F.col("seen"), run_days).alias(RUN))
-    per_run = hops.where(F.col(RUN).isNotNull()).groupBy("card_num", RUN).agg(
-        F.min("transaction_date").alias("_m"))
-    so_far = Window.partitionBy("card_num").orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
-    steady = per_run.select(RUN, "card_num", F.min("_m").over(so_far).alias("event_dt"))
-    # Other cards: one evaluation per run that loads rows of the card.
-    copied = explode_dirty_runs(out_of_order, run_days, "seen").drop("seen")
-    moving = hop_rows(copied, hot_threshold, hot_keys=hot_keys).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
-    return steady.unionByName(moving)
+    recent = recent_rows(joined, ["transaction_date", "transaction_id", "city", "seen"], ["transaction_date", "city"], "seen",
+                         hour_bucket(F.col("transaction_date")), ["city"], hot_threshold, hot_keys)
+    deep = cards_out_of_reach(recent, 1, "seen")
+
+    def is_hop(before: Column) -> Column:
+        return (before["city"] != F.col("city")) & (F.col("transaction_date") < X.plus_minutes(before["transaction_date"], 60))
+
+    if deep is not None:
+        recent = recent.join(deep, "card_num", "left_anti")
+    pairs = windows_by_load(recent.where(F.exists("recent", is_hop)), 1, "seen").where(is_hop(F.get("before", F.lit(0))))
+    # A card's finding at a run is the earliest hop that exists then; hops are few, so they are copied to their runs.
+    days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
+    existing = F.filter(days, lambda d: (X.batch_ts(d) >= F.col("since")) & _not_gone(d, F.col("gone")))
+    hops = pairs.select("card_num", "transaction_date", F.explode(existing).alias(RUN))
+    if deep is not None:
+        copied = explode_dirty_runs(joined.join(deep, "card_num", "left_semi"), run_days, "seen").drop("seen")
+        hops = hops.unionByName(hop_rows(copied, hot_threshold, hot_keys=hot_keys).select("card_num", "transaction_date", RUN))
+    return hops.groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
 
 
 def point_in_time_cities(tx: DataFrame, terminals: DataFrame, load_days: Sequence[dt.date]) -> DataFrame:
@@ -393,17 +422,21 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
             "card_num", F.col("last_dt").alias("event_dt"))
         return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), [])
     rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
-    in_order, out_of_order = split_in_order_cards(rows, ["transaction_id", "effective_from"], "effective_from", _id_bucket(),
-                                                  hot_threshold=hot_threshold, hot_keys=hot_keys)
-    # In-order cards: a match exists from the run that loads its last row.
-    steady = probing_windows(in_order, hot_threshold=hot_threshold, extra=["effective_from"],
-                             hot_keys=hot_keys).select(
-        first_run(F.col("effective_from"), run_days).alias(RUN), "card_num", F.col("last_dt").alias("event_dt")
-    ).where(F.col(RUN).isNotNull())
-    moving = probing_windows(explode_dirty_runs(out_of_order, run_days, "effective_from"), hot_threshold=hot_threshold,
-                             hot_keys=hot_keys).select(
-        RUN, "card_num", F.col("last_dt").alias("event_dt"))
-    matches = steady.unionByName(moving)
+    recent = recent_rows(rows, ["transaction_id", "effective_from"], ["transaction_date", "amount", "oper_result"], "effective_from",
+                         _id_bucket(), hot_threshold=hot_threshold, hot_keys=hot_keys)
+    recent = recent.where(F.col("oper_result") == schemas.RESULT_SUCCESS)
+    deep = cards_out_of_reach(recent, 3, "effective_from")
+    if deep is not None:
+        recent = recent.join(deep, "card_num", "left_anti")
+    third, second, first = (F.get("before", F.lit(i)) for i in range(3))
+    falling = (first["amount"] > second["amount"]) & (second["amount"] > third["amount"]) & (third["amount"] > F.col("amount"))
+    found = windows_by_load(recent.where(F.exists("recent", lambda v: v["oper_result"] == schemas.RESULT_REJECT)), 3, "effective_from").where(
+        F.forall("before", lambda v: v["oper_result"] == schemas.RESULT_REJECT) & falling
+        & (F.col("transaction_date") < X.plus_minutes(first["transaction_date"], 20)))
+    matches = found.select(first_run(F.col("since"), run_days, F.col("gone")).alias(RUN), "card_num", F.col("transaction_date").alias("event_dt")).where(F.col(RUN).isNotNull())
+    if deep is not None:
+        copied = explode_dirty_runs(rows.join(deep, "card_num", "left_semi"), run_days, "effective_from")
+        matches = matches.unionByName(probing_windows(copied, hot_threshold=hot_threshold, hot_keys=hot_keys).select(RUN, "card_num", F.col("last_dt").alias("event_dt")))
     return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, X.batch_ts(F.col(RUN)), [RUN])
 
 
