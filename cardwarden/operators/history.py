@@ -186,6 +186,17 @@ def history_from_log(version_log: DataFrame, entity: schemas.Entity) -> DataFram
     )
 
 
+def history_of_increments(version_log: DataFrame, entity: schemas.Entity, corrected: DataFrame) -> DataFrame:
+    """``history_from_log`` for an entity whose keys are never deleted and seldom change.
+
+    ``corrected`` holds the keys with several versions.  Only their rows need to be
+    put in order; all others are current as they are, without a shuffle.
+    """
+    several = history_from_log(version_log.join(corrected, entity.key, "left_semi"), entity)
+    single = version_log.join(corrected, entity.key, "left_anti")
+    return single.select(*entity.columns, "deleted_flg", "effective_from", X.open_end().alias("effective_to")).unionByName(several)
+
+
 def current_versions(history: DataFrame, entity: schemas.Entity) -> DataFrame:
     """Key and payload of each key's current (open, not deleted) version."""
     return history.where((F.col("effective_to") == X.open_end()) & (F.col("deleted_flg") == 0)).select(

@@ -51,7 +51,8 @@ class Loaded:
         return self.warehouse.versions(entity, self.days)
 
     def history(self, entity: schemas.Entity) -> DataFrame:
-        return H.history_from_log(self.opened(entity), entity)
+        self.warehouse.merge(self.inputs, entity, self.days)
+        return self.warehouse.history(entity, self.days)
 
     def rule_inputs(self) -> RuleInputs:
         for entity in schemas.ENTITIES:

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from cardwarden import schemas
 from cardwarden.functions import expressions as X
 from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys, hour_bucket, previous_rows
+from cardwarden.session import ensure_checkpoint_dir
 
 RUN = "run_date"
 NEARBY_ROWS = 8  # rows before each one among which a run's view of the sequence is looked up
@@ -131,14 +132,19 @@ def windows_by_load(recent: DataFrame, k: int, seen: str) -> DataFrame:
     return at.where((F.size("before") == k) & (newest == F.col("since"))).withColumn("gone", F.array_min(F.transform(between, lambda v: v["seen"])))
 
 
-def cards_out_of_reach(recent: DataFrame, k: int, seen: str) -> DataFrame | None:
-    """Cards with a row whose last ``k`` rows at its load lie deeper than ``recent`` goes; None if there are none.
+def worth_a_look(recent: DataFrame, k: int, seen: str, worth: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that are ``worth`` judging with their ``k`` rows before, and the cards that need another way.
 
-    That takes several rows in a row that came late, so there are few such cards, if any.
+    The latter have a row whose last ``k`` rows at its load lie deeper than ``recent``
+    goes.  That takes several rows in a row that came late, so there are few such
+    cards, if any (None).  What is kept is a small part of all rows, stored once.
     """
+    ensure_checkpoint_dir(recent.sparkSession)
     known = F.size(F.filter("recent", lambda v: v["seen"] <= F.col(seen)))
-    cards = recent.where((F.size("recent") == NEARBY_ROWS) & (known < k)).select("card_num").distinct()
-    return None if cards.isEmpty() else cards
+    deep = (F.size("recent") == NEARBY_ROWS) & (known < k)
+    kept = recent.withColumn("deep", deep).where(F.col("deep") | worth).checkpoint()
+    cards = kept.where("deep").select("card_num").distinct()
+    return (kept, None) if cards.isEmpty() else (kept.join(cards, "card_num", "left_anti"), cards)
 
 
 def _report(df: DataFrame, label: str, as_of: Column, runs: list[str]) -> DataFrame:
@@ -299,14 +305,12 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
                            F.greatest("effective_from", "seen_from").alias("seen"))
     recent = recent_rows(joined, ["transaction_date", "transaction_id", "city", "seen"], ["transaction_date", "city"], "seen",
                          hour_bucket(F.col("transaction_date")), ["city"], hot_threshold, hot_keys)
-    deep = cards_out_of_reach(recent, 1, "seen")
 
     def is_hop(before: Column) -> Column:
         return (before["city"] != F.col("city")) & (F.col("transaction_date") < X.plus_minutes(before["transaction_date"], 60))
 
-    if deep is not None:
-        recent = recent.join(deep, "card_num", "left_anti")
-    pairs = windows_by_load(recent.where(F.exists("recent", is_hop)), 1, "seen").where(is_hop(F.get("before", F.lit(0))))
+    recent, deep = worth_a_look(recent, 1, "seen", F.exists("recent", is_hop))
+    pairs = windows_by_load(recent, 1, "seen").where(is_hop(F.get("before", F.lit(0))))
     # A card's finding at a run is the earliest hop that exists then; hops are few, so they are copied to their runs.
     days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
     existing = F.filter(days, lambda d: (X.batch_ts(d) >= F.col("since")) & _not_gone(d, F.col("gone")))
@@ -424,13 +428,11 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
     rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
     recent = recent_rows(rows, ["transaction_id", "effective_from"], ["transaction_date", "amount", "oper_result"], "effective_from",
                          _id_bucket(), hot_threshold=hot_threshold, hot_keys=hot_keys)
-    recent = recent.where(F.col("oper_result") == schemas.RESULT_SUCCESS)
-    deep = cards_out_of_reach(recent, 3, "effective_from")
-    if deep is not None:
-        recent = recent.join(deep, "card_num", "left_anti")
+    rejected = F.exists("recent", lambda v: v["oper_result"] == schemas.RESULT_REJECT)
+    recent, deep = worth_a_look(recent.where(F.col("oper_result") == schemas.RESULT_SUCCESS), 3, "effective_from", rejected)
     third, second, first = (F.get("before", F.lit(i)) for i in range(3))
     falling = (first["amount"] > second["amount"]) & (second["amount"] > third["amount"]) & (third["amount"] > F.col("amount"))
-    found = windows_by_load(recent.where(F.exists("recent", lambda v: v["oper_result"] == schemas.RESULT_REJECT)), 3, "effective_from").where(
+    found = windows_by_load(recent, 3, "effective_from").where(
         F.forall("before", lambda v: v["oper_result"] == schemas.RESULT_REJECT) & falling
         & (F.col("transaction_date") < X.plus_minutes(first["transaction_date"], 20)))
     matches = found.select(first_run(F.col("since"), run_days, F.col("gone")).alias(RUN), "card_num", F.col("transaction_date").alias("event_dt")).where(F.col(RUN).isNotNull())

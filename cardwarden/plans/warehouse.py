@@ -38,6 +38,7 @@ from cardwarden.sources.day_store import DayStore, lasting_dir
 from cardwarden.sources.tables import Inputs, table_path
 
 DAYS_PER_PASS = 31  # each pass has a fixed cost, so a new warehouse takes a month at a time
+FEW_KEYS = 500_000  # short keys that may be broadcast
 
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz")
@@ -82,7 +83,13 @@ class Warehouse:
                                f"{entity.typed_schema}, deleted_flg int, effective_from timestamp_ntz, change_type string", days)
 
     def history(self, entity: schemas.Entity, days: Collection[dt.date] | None = None) -> DataFrame:
-        return H.history_from_log(self.versions(entity, days), entity)
+        log = self.versions(entity, days)
+        return H.history_from_log(log, entity) if entity.snapshot else H.history_of_increments(log, entity, self.corrected_keys(log, entity))
+
+    def corrected_keys(self, log: DataFrame, entity: schemas.Entity) -> DataFrame:
+        """Keys with more than one version; broadcast only after they have been counted."""
+        corrected = log.where(F.col("change_type") == "changed").select(entity.key).distinct()
+        return F.broadcast(corrected) if corrected.limit(FEW_KEYS + 1).count() <= FEW_KEYS else corrected
 
     def report(self, days: Collection[dt.date] | None = None) -> DataFrame:
         return self.store.read("report", REPORT_SCHEMA, days).withColumnRenamed("batch_date", "run_date")
