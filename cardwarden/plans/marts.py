@@ -121,9 +121,12 @@ def blacklisted_card_activity_job(spark: SparkSession, tables_dir: str) -> DataF
 # --- card behaviour ------------------------------------------------------------
 
 def card_activity_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_activity_profile(current_transactions(Loaded(spark, tables_dir)))
+
+
+def card_activity_profile(tx: DataFrame) -> DataFrame:
     """One row per card: volume, time span, spend, terminals, rejections."""
-    tx = current_transactions(Loaded(spark, tables_dir)).where(F.col("card_num").isNotNull())
-    return tx.groupBy("card_num").agg(
+    return tx.where(F.col("card_num").isNotNull()).groupBy("card_num").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.min("transaction_date").alias("first_dt"),
         F.max("transaction_date").alias("last_dt"),
@@ -239,8 +242,11 @@ def amount_outlier_scores_job(spark: SparkSession, tables_dir: str, min_rows: in
 # --- terminals and cities --------------------------------------------------------
 
 def daily_transaction_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_transaction_summary(current_transactions(Loaded(spark, tables_dir)))
+
+
+def daily_transaction_summary(tx: DataFrame) -> DataFrame:
     """Per transaction day, operation type and result: count, turnover, active cards."""
-    tx = current_transactions(Loaded(spark, tables_dir))
     return tx.groupBy(F.to_date("transaction_date").alias("tx_date"), "oper_type", "oper_result").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
@@ -249,9 +255,12 @@ def daily_transaction_summary_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def terminal_daily_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terminal_daily_turnover(current_transactions(Loaded(spark, tables_dir)))
+
+
+def terminal_daily_turnover(tx: DataFrame) -> DataFrame:
     """Per terminal and day: transactions, successful turnover, rejections, cards."""
-    tx = current_transactions(Loaded(spark, tables_dir)).where(F.col("terminal").isNotNull())
-    return tx.groupBy("terminal", F.to_date("transaction_date").alias("tx_date")).agg(
+    return tx.where(F.col("terminal").isNotNull()).groupBy("terminal", F.to_date("transaction_date").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.coalesce(
             F.sum(F.when(F.col("oper_result") == schemas.RESULT_SUCCESS, F.col("amount"))), F.lit(0)
@@ -276,12 +285,15 @@ def reject_rate_by_terminal_job(spark: SparkSession, tables_dir: str, min_n: int
 
 
 def city_hourly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly volume per city, each transaction at its terminal's current city."""
     loaded = Loaded(spark, tables_dir)
-    terms = H.as_of(loaded.history(schemas.TERMINALS), schemas.TERMINALS, schemas.DEFAULT_AS_OF).where(
+    return city_hourly_volume(current_transactions(loaded), loaded.history(schemas.TERMINALS))
+
+
+def city_hourly_volume(tx: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Hourly volume per city, each transaction at its terminal's current city."""
+    terms = H.as_of(terminals, schemas.TERMINALS, schemas.DEFAULT_AS_OF).where(
         F.col("terminal_city").isNotNull()
     )
-    tx = current_transactions(loaded)
     return (
         tx.join(terms.select("terminal_id", F.col("terminal_city").alias("city")),
                 F.col("terminal") == F.col("terminal_id"))

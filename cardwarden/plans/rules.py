@@ -41,6 +41,7 @@ from cardwarden.operators.sequences import DEFAULT_HOT_THRESHOLD, find_hot_keys,
 from cardwarden.session import ensure_checkpoint_dir
 
 RUN = "run_date"
+VERSION_KEY = ["transaction_id", "effective_from"]
 NEARBY_ROWS = 8  # rows before each one among which a run's view of the sequence is looked up
 
 
@@ -147,6 +148,21 @@ def worth_a_look(recent: DataFrame, k: int, seen: str, worth: Column) -> tuple[D
     return (kept, None) if cards.isEmpty() else (kept.join(cards, "card_num", "left_anti"), cards)
 
 
+def exists_at(at: Column) -> Column:
+    """Whether a row that holds from the load ``since`` until the load ``gone`` (NULL: to this day) was there at ``at``."""
+    return (F.col("since") <= at) & (F.col("gone").isNull() | (at < F.col("gone")))
+
+
+def during_run(copied: DataFrame, *columns: Column | str) -> DataFrame:
+    """What was found for single runs, as rows that hold ``since`` their run and are ``gone`` a day later."""
+    return copied.select(*columns, X.batch_ts(RUN).alias("since"), X.batch_ts(F.date_add(RUN, 1)).alias("gone"))
+
+
+def _version(of: Column | None = None, before: str = "") -> Column:
+    """The key of a transaction version: of this row, of a row before it, or of the struct ``of``."""
+    return F.struct(*[(F.col(before + c) if of is None else of[c]).alias(c) for c in VERSION_KEY])
+
+
 def _report(df: DataFrame, label: str, as_of: Column, runs: list[str]) -> DataFrame:
     return df.select(
         *runs,
@@ -267,7 +283,7 @@ def hop_rows(tx_city: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHO
         keys=runs + ["card_num"],
         order=["transaction_date", "transaction_id", "city", *extra],
         nulls_last=["city"],
-        fields=["transaction_date", "city"],
+        fields=["transaction_date", "city", *(["transaction_id", *extra] if extra else [])],
         k=1,
         bucket=F.date_format("transaction_date", "yyyy-MM-dd HH"),
         hot_threshold=hot_threshold,
@@ -291,34 +307,51 @@ def city_hop_cards(tx: DataFrame, terminals: DataFrame,
     """
     if hot_keys is None:
         hot_keys = find_hot_keys(tx, "card_num", hot_threshold)
-    cities = terminal_cities(terminals)
-    joined = tx.select("card_num", "transaction_id", "transaction_date", "terminal", "effective_from").join(
-        cities, F.col("terminal") == F.col("terminal_id")
-    )
     if not run_days:
+        joined = tx.join(terminal_cities(terminals).drop("seen_from"), F.col("terminal") == F.col("terminal_id"))
         joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"))
         return hop_rows(joined, hot_threshold, hot_keys=hot_keys).groupBy("card_num").agg(
             F.min("transaction_date").alias("event_dt"))
 
+    # A card's finding at a run is the earliest hop that exists then; hops are few, so they are copied to their runs.
+    spans = hop_spans(tx, terminals, run_days, hot_threshold, hot_keys)
+    return at_runs(spans, run_days).groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
+
+
+def at_runs(spans: DataFrame, run_days: Sequence[dt.date]) -> DataFrame:
+    """A copy of each row for every run at which it existed."""
+    days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
+    return spans.withColumn(RUN, F.explode(F.filter(days, lambda d: exists_at(X.batch_ts(d))))).drop("since", "gone")
+
+
+def hop_spans(tx: DataFrame, terminals: DataFrame, run_days: Sequence[dt.date], hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+              hot_keys: list | None = None, with_versions: bool = False) -> DataFrame:
+    """Every hop that some run saw: ``card_num, transaction_date``, there from the load ``since`` until the load ``gone``.
+
+    ``with_versions`` adds ``versions``, the keys of the hop row and of the one before it.
+    """
+    key = VERSION_KEY if with_versions else []
+    joined = tx.select("card_num", "transaction_id", "transaction_date", "terminal", "effective_from").join(
+        terminal_cities(terminals), F.col("terminal") == F.col("terminal_id"))
     # A (transaction version, city) row is visible once both it and the city are loaded.
-    joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"),
+    joined = joined.select("card_num", "transaction_id", "transaction_date", F.col("terminal_city").alias("city"), *key[1:],
                            F.greatest("effective_from", "seen_from").alias("seen"))
-    recent = recent_rows(joined, ["transaction_date", "transaction_id", "city", "seen"], ["transaction_date", "city"], "seen",
+    recent = recent_rows(joined, ["transaction_date", "transaction_id", "city", *key[1:], "seen"], ["transaction_date", "city", *key], "seen",
                          hour_bucket(F.col("transaction_date")), ["city"], hot_threshold, hot_keys)
 
     def is_hop(before: Column) -> Column:
         return (before["city"] != F.col("city")) & (F.col("transaction_date") < X.plus_minutes(before["transaction_date"], 60))
 
     recent, deep = worth_a_look(recent, 1, "seen", F.exists("recent", is_hop))
-    pairs = windows_by_load(recent, 1, "seen").where(is_hop(F.get("before", F.lit(0))))
-    # A card's finding at a run is the earliest hop that exists then; hops are few, so they are copied to their runs.
-    days = F.array(*[X.date_literal(d) for d in sorted(run_days)])
-    existing = F.filter(days, lambda d: (X.batch_ts(d) >= F.col("since")) & _not_gone(d, F.col("gone")))
-    hops = pairs.select("card_num", "transaction_date", F.explode(existing).alias(RUN))
+    last = F.get("before", F.lit(0))
+    hop = ["card_num", "transaction_date"]
+    versions = [F.array(_version(), _version(last)).alias("versions")] if with_versions else []
+    spans = windows_by_load(recent, 1, "seen").where(is_hop(last)).select(*hop, *versions, "since", "gone")
     if deep is not None:
         copied = explode_dirty_runs(joined.join(deep, "card_num", "left_semi"), run_days, "seen").drop("seen")
-        hops = hops.unionByName(hop_rows(copied, hot_threshold, hot_keys=hot_keys).select("card_num", "transaction_date", RUN))
-    return hops.groupBy(RUN, "card_num").agg(F.min("transaction_date").alias("event_dt"))
+        versions = [F.array(_version(), _version(before="prev1_")).alias("versions")] if with_versions else []
+        spans = spans.unionByName(during_run(hop_rows(copied, hot_threshold, key[1:], hot_keys), *hop, *versions))
+    return spans
 
 
 def point_in_time_cities(tx: DataFrame, terminals: DataFrame, load_days: Sequence[dt.date]) -> DataFrame:
@@ -372,13 +405,14 @@ def city_hop_point_in_time(tx: DataFrame, terminals: DataFrame, owners: DataFram
 
 def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes: int = 20,
                     hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, extra: Sequence[str] = (),
-                    hot_keys: list | None = None) -> DataFrame:
+                    hot_keys: list | None = None, with_versions: bool = False) -> DataFrame:
     """Four consecutive rows of a card (transaction-id text order, then load
     time) reading REJECT, REJECT, REJECT, SUCCESS with strictly falling amounts
     and the last earlier than the first plus ``max_minutes`` (and, for near
     misses, at least ``min_minutes`` after it).
 
-    Returns ``[run], card_num, first_id, last_id, first_dt, last_dt``.
+    Returns ``[run], card_num, first_id, last_id, first_dt, last_dt`` and, if asked for,
+    ``versions``, the keys of the four rows.
     """
     runs = _runs(tx)
     seq = previous_rows(
@@ -386,7 +420,7 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
                   *[c for c in extra if c != "effective_from"]),
         keys=runs + ["card_num"],
         order=["transaction_id", "effective_from"],
-        fields=["transaction_id", "transaction_date", "amount", "oper_result"],
+        fields=["transaction_id", "transaction_date", "amount", "oper_result", *(["effective_from"] if with_versions else [])],
         k=3,
         bucket=_id_bucket(),
         hot_threshold=hot_threshold,
@@ -413,6 +447,7 @@ def probing_windows(tx: DataFrame, min_minutes: int | None = None, max_minutes:
         c("transaction_id").alias("last_id"),
         c("prev3_transaction_date").alias("first_dt"),
         c("transaction_date").alias("last_dt"),
+        *([F.array(_version(), *[_version(before=f"prev{i}_") for i in (1, 2, 3)]).alias("versions")] if with_versions else []),
     )
 
 
@@ -425,21 +460,35 @@ def amount_probing(tx: DataFrame, owners: DataFrame, as_of: dt.datetime | None =
         matches = probing_windows(tx, hot_threshold=hot_threshold, hot_keys=hot_keys).select(
             "card_num", F.col("last_dt").alias("event_dt"))
         return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, as_of_column(tx, as_of), [])
+    spans = probing_spans(tx, run_days, hot_threshold, hot_keys)
+    matches = spans.select("card_num", "event_dt", first_run(F.col("since"), run_days, F.col("gone")).alias(RUN)).where(F.col(RUN).isNotNull())
+    return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, X.batch_ts(F.col(RUN)), [RUN])
+
+
+def probing_spans(tx: DataFrame, run_days: Sequence[dt.date], hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                  hot_keys: list | None = None, with_versions: bool = False) -> DataFrame:
+    """Every match of rule 4 that some run saw: ``card_num, event_dt``, there from the load ``since`` until the load ``gone``.
+
+    ``with_versions`` adds ``versions``, the keys of its four rows.
+    """
     rows = tx.select("card_num", "transaction_id", "effective_from", "transaction_date", "amount", "oper_result")
-    recent = recent_rows(rows, ["transaction_id", "effective_from"], ["transaction_date", "amount", "oper_result"], "effective_from",
+    recent = recent_rows(rows, ["transaction_id", "effective_from"],
+                         ["transaction_date", "amount", "oper_result", *(VERSION_KEY if with_versions else [])], "effective_from",
                          _id_bucket(), hot_threshold=hot_threshold, hot_keys=hot_keys)
     rejected = F.exists("recent", lambda v: v["oper_result"] == schemas.RESULT_REJECT)
     recent, deep = worth_a_look(recent.where(F.col("oper_result") == schemas.RESULT_SUCCESS), 3, "effective_from", rejected)
-    third, second, first = (F.get("before", F.lit(i)) for i in range(3))
+    before = third, second, first = [F.get("before", F.lit(i)) for i in range(3)]
     falling = (first["amount"] > second["amount"]) & (second["amount"] > third["amount"]) & (third["amount"] > F.col("amount"))
-    found = windows_by_load(recent, 3, "effective_from").where(
+    versions = [F.array(_version(), *[_version(v) for v in before]).alias("versions")] if with_versions else []
+    match = ["card_num", F.col("transaction_date").alias("event_dt")]
+    spans = windows_by_load(recent, 3, "effective_from").where(
         F.forall("before", lambda v: v["oper_result"] == schemas.RESULT_REJECT) & falling
-        & (F.col("transaction_date") < X.plus_minutes(first["transaction_date"], 20)))
-    matches = found.select(first_run(F.col("since"), run_days, F.col("gone")).alias(RUN), "card_num", F.col("transaction_date").alias("event_dt")).where(F.col(RUN).isNotNull())
+        & (F.col("transaction_date") < X.plus_minutes(first["transaction_date"], 20))).select(*match, *versions, "since", "gone")
     if deep is not None:
         copied = explode_dirty_runs(rows.join(deep, "card_num", "left_semi"), run_days, "effective_from")
-        matches = matches.unionByName(probing_windows(copied, hot_threshold=hot_threshold, hot_keys=hot_keys).select(RUN, "card_num", F.col("last_dt").alias("event_dt")))
-    return _card_report(matches, owners, schemas.LABEL_AMOUNT_PROBING, X.batch_ts(F.col(RUN)), [RUN])
+        found = probing_windows(copied, hot_threshold=hot_threshold, hot_keys=hot_keys, with_versions=with_versions)
+        spans = spans.unionByName(during_run(found, "card_num", F.col("last_dt").alias("event_dt"), *(["versions"] if with_versions else [])))
+    return spans
 
 
 # --- all rules ----------------------------------------------------------------

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,8 @@ from cardwarden.sources import manifest as M
 from cardwarden.sources.day_store import DayStore, lasting_dir
 from cardwarden.sources.tables import Inputs, table_path
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_PASS = 31  # each pass has a fixed cost, so a new warehouse takes a month at a time
 FEW_KEYS = 500_000  # short keys that may be broadcast
 
@@ -203,6 +206,19 @@ class Warehouse:
         found = replay_report(self.rule_inputs(inputs, days), days)
         self._write_report(found, days, [])
 
+    def continue_report(self, inputs: Inputs, days: Collection[dt.date], start_day: dt.date) -> int:
+        """Keep the report up to ``start_day`` and build all later nights anew; returns how many rows differ from before.
+
+        The later nights are first taken out by one log entry, so a run that stops on
+        the way leaves a shorter report, which the next load completes.
+        """
+        later = [day for day in self.finished_days() if day > start_day]
+        before = self.report(later)
+        self.store.retire("report", later)
+        self.load(inputs, days)
+        after = self.report(later)
+        return before.exceptAll(after).unionByName(after.exceptAll(before)).count() if later else 0
+
     def rebuild_histories(self, inputs: Inputs, days: Sequence[dt.date]) -> None:
         """Replace the histories of ``days``, the first loaded ones, from the raw files; the report stays."""
         for entity in schemas.ENTITIES:
@@ -239,6 +255,14 @@ def rebuild_fraud_report_job(spark: SparkSession, tables_dir: str, root: str | N
     return wh.report(days).select(*schemas.REPORT_COLUMNS)
 
 
+def fraud_report_from_day_job(spark: SparkSession, tables_dir: str, start_day: dt.date = dt.date(2026, 3, 11), root: str | None = None) -> DataFrame:
+    """Build the nights after ``start_day`` anew on top of the stored report; ``rebuilt`` marks their rows."""
+    wh, inputs, days = load_complete_days(spark, tables_dir, root)
+    if changed := wh.continue_report(inputs, days, start_day):
+        log.warning("the report after %s was rebuilt with %d rows that differ from the stored ones", start_day, changed)
+    return wh.report(days).select(*schemas.REPORT_COLUMNS, (F.col("run_date") > F.lit(start_day)).alias("rebuilt"))
+
+
 def history_summary(wh: Warehouse, days: Collection[dt.date]) -> DataFrame:
     out = None
     for entity in schemas.ENTITIES:

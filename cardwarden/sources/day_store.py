@@ -67,8 +67,8 @@ class DayStore:
 
     def passes(self, table: str) -> dict[dt.date, str]:
         """The pass that holds each written day of ``table``."""
-        entries = sorted((e.pass_no, e.batch_date, e["pass"]) for e in self._log() if e.table_name == table)
-        return {day: name for _, day, name in entries}
+        entries = sorted((e.pass_no, e.batch_date, e["pass"] or "") for e in self._log() if e.table_name == table)
+        return {day: name for day, name in {day: name for _, day, name in entries}.items() if name}
 
     def days(self, table: str) -> list[dt.date]:
         return sorted(self.passes(table))
@@ -78,17 +78,42 @@ class DayStore:
         found: dict[str, dict[dt.date, str | None]] = {}
         for e in sorted(self._log(), key=lambda e: e.pass_no):
             found.setdefault(e.table_name, {})[e.batch_date] = e.content
+            if e["pass"] is None:
+                del found[e.table_name][e.batch_date]
         return found
 
+    def _next_pass(self) -> tuple[int, str]:
+        number = max((e.pass_no for e in self._log()), default=0) + 1
+        return number, f"p{number}-{uuid.uuid4().hex[:8]}"
+
+    def _append(self, entries: list[tuple]) -> None:
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
     def write(self, table: str, rows: DataFrame, days: Collection[dt.date], contents: Mapping[dt.date, str]) -> None:
         """Write ``rows`` (with ``batch_date``) as all that ``days`` hold, derived from sources of these ``contents``."""
-        number = max((e.pass_no for e in self._log()), default=0) + 1
-        name = f"p{number}-{uuid.uuid4().hex[:8]}"
+        number, name = self._next_pass()
         # Rebalancing gives each day a few files of the advised size, however many tasks there are.
         (rows.hint("rebalance", F.col("batch_date")).write.partitionBy("batch_date")
          .parquet(f"{self.root}/{table}/pass={name}"))
-        entries = [(table, day, number, name, contents.get(day)) for day in days]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._append([(table, day, number, name, contents.get(day)) for day in days])
+
+    def retire(self, table: str, days: Collection[dt.date]) -> None:
+        """Take ``days`` out of ``table`` at once, as if they had never been written."""
+        if days:
+            number, _ = self._next_pass()
+            self._append([(table, day, number, None, None) for day in days])
+
+    def publish(self, group: str, tables: Mapping[str, DataFrame], day: dt.date | None) -> None:
+        """Write whole ``tables``, as they are after ``day``, and let them replace the group's earlier copies together."""
+        number, name = self._next_pass()
+        for table, rows in tables.items():
+            rows.write.parquet(f"{self.root}/{group}/pass={name}/{table}")
+        self._append([(group, day, number, name, None)])
+
+    def published(self, group: str, table: str) -> DataFrame:
+        """The latest published copy of a table."""
+        latest = max((e for e in self._log() if e.table_name == group), key=lambda e: e.pass_no)
+        return self.spark.read.parquet(f"{self.root}/{group}/pass={latest['pass']}/{table}")
 
     def read(self, table: str, schema: str, days: Collection[dt.date] | None = None) -> DataFrame:
         """Rows of ``days`` (default: all written ones), with ``batch_date``."""
