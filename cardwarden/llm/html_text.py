@@ -2,10 +2,11 @@
 
 A page that marks its article is read by its markup: the text blocks of the
 article, without the parts that menus, adverts, forms, comments and the like
-occupy.  Pages without such marks are compared with other pages of their host.
+occupy.  Comments and teasers are often marked as articles too, so the main one is
+looked up first; only what holds it is safe from its names.  Pages without such marks are compared with other pages of their host.
 The suffixes of all pages of the host, however many, are grouped by their first
-words; beginnings that stand in several pages are boilerplate and go, unique runs
-stay.
+words; blocks made up of beginnings that stand in several pages are boilerplate and
+go.  A passage that pages quote within a block of their own stays.
 """
 
 from __future__ import annotations
@@ -36,34 +37,60 @@ _PARTS = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar masthead footer comment comments disqus replies related recommended share sharing "
     "social newsletter subscribe signup login search popup modal overlay toolbar pagination pager complementary contentinfo".split()
 )
+#: Words that such names are joined with, as in cookie-banner or comments-area.
+_PLACES = frozenset("area bar block body box button buttons container form inner item items link links list panel posts section thread widget wrap wrapper".split())
+_REPLIES = frozenset("comment comments disqus replies".split())
+_FRAME = frozenset("article footer h1 header main nav".split())  # a form around one of these wraps the page
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I
 )
-_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
+_ARTICLE = re.compile(r"<(?:article|main|form)\b", re.I)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
+def _part_names(attributes: str) -> set[str]:
+    """Words by which an element's class, id or role says that it is another part than the article."""
+    found: set[str] = set()
+    for _, value in _MARKS.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split("[-_]+", name))
+            if words <= _PARTS | _PLACES:
+                found |= words & _PARTS
+    return found
+
+
 def _is_other_part(tag: str, attributes: str, in_article: bool, holds_article: bool) -> bool:
+    if tag == "form" and holds_article:
+        return False
     if tag in _DROPPED or tag == "header" and not in_article:
         return True
-    if not attributes or holds_article or tag in ("html", "body"):
-        return False
-    return any(not _PARTS.isdisjoint(value.strip("\"'").lower().split()) for _, value in _MARKS.findall(attributes))
+    return bool(attributes) and not holds_article and tag not in ("html", "body") and bool(_part_names(attributes))
 
 
 def _article_holders(html: str) -> set[int]:
-    """Where the elements start that are an article or have one inside; their names never make them another part."""
+    """Where the elements start that are the main article or have it inside, and forms that wrap the page.
+
+    The main articles are those inside the fewest other parts; readers' comments never are.
+    """
     if not _ARTICLE.search(html):
         return set()
-    holders: set[int] = set()
-    opened: dict[str, list[int]] = {}
-    last = -1
+    holders: dict[int, int] = {}  # start: in how many other parts the best article inside it lies
+    wrappers: set[int] = set()
+    opened: dict[str, list[tuple[int, bool, bool]]] = {}
+    last: dict[int, int] = {}  # the last article inside so many other parts
+    parts = replies = 0
+    frame = -1
 
     def close(tag: str, every: bool = False) -> None:
-        starts = opened.get(tag)
-        while starts:
-            if (start := starts.pop()) <= last:
-                holders.add(start)
+        nonlocal parts, replies
+        elements = opened.get(tag)
+        while elements:
+            start, is_part, is_reply = elements.pop()
+            parts, replies = parts - is_part, replies - is_reply
+            if inside := [depth for depth, at in last.items() if at >= start]:
+                holders[start] = min(inside)
+            if tag == "form" and frame > start:
+                wrappers.add(start)
             if not every:
                 break
 
@@ -77,12 +104,18 @@ def _article_holders(html: str) -> set[int]:
             for loose in ("p", "li") if token[2] else (tag,) if tag in ("p", "li") else ():
                 close(loose, every=True)
         if not token[2]:
-            opened.setdefault(tag, []).append(token.start())
-            if tag in ("article", "main"):
-                last = token.start()
+            names = _part_names(token[4]) if token[4] and tag not in ("html", "body") else ()
+            is_part, is_reply = bool(names) or tag in _DROPPED and tag != "form", not _REPLIES.isdisjoint(names)
+            if tag in ("article", "main") and not replies:
+                last[parts + is_part] = token.start()
+            if tag in _FRAME:
+                frame = token.start()
+            parts, replies = parts + is_part, replies + is_reply
+            opened.setdefault(tag, []).append((token.start(), is_part, is_reply))
     for tag in opened:
         close(tag, every=True)
-    return holders
+    best = min(last, default=0)
+    return wrappers | {start for start, depth in holders.items() if depth == best}
 
 
 def text_blocks(html: str) -> tuple[list[str], bool]:
@@ -158,7 +191,7 @@ def _page_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _without_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages without the words that their repeated sequences cover."""
+    """Pages without the blocks that repeated sequences cover."""
     for part in T.pieces(batches, "text"):
         at, begins, row = _beginnings(part["text"])
         cuts, texts = np.searchsorted(row, np.arange(part.num_rows + 1)), []
@@ -169,8 +202,8 @@ def _without_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 found = at[a:b][np.isin(begins[a:b], part["repeated"][i].values.to_numpy())] - at[a]
                 total = sum(map(len, words))
                 gone = np.cumsum(np.bincount(found, minlength=total + 1) - np.bincount(found + REPEATED_WORDS, minlength=total + 1)) > 0
-                stays = iter((~gone).tolist())
-                words = [[w for w in block if next(stays)] for block in words]
+                ends = np.cumsum([len(block) for block in words])
+                words = [block for block, end in zip(words, ends) if not gone[end - len(block) : end].all()]
             texts.append([" ".join(block) for block in words if block])
         yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
 
@@ -179,7 +212,7 @@ def page_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str
     """``page_id, url, text`` for every page: blocks in page order with an empty line between them.
 
     Null html counts as empty and gives an empty text; pages without a url are
-    treated as one host.
+    treated as one host; repeated rows are pages of their own.
     """
     kind = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
