@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cardwarden.llm import text_batches as T
 
 SHARD = 16_384
-LINKS, RANDOM_LINKS = 32, 4
+LINKS, RANDOM_LINKS = 40, 4
+LONG_LINKS = 8  # to those with the largest products, which long vectors have from further away
 CANDIDATES = 64
 THINNING = 16  # each layer has one vector of so many in the layer below
 BREADTH = 200  # places that a search keeps on the lowest layer
@@ -27,15 +28,19 @@ ABREAST = 512  # queries that walk together
 STEP = 4  # places that each of them looks around at a time
 
 
-def _layer(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Neighbour numbers of each vector: near ones in different directions first, then links back, then some at random."""
+def _layer(vectors: np.ndarray, lengths: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Neighbour numbers of each vector: near ones in different directions first, then links back, largest products, and some at random.
+
+    ``vectors`` have length 1; ``lengths`` are those that they had.
+    """
     n = len(vectors)
-    own = min(LINKS // 2, n - 1)
+    own, fixed = min(16, n - 1), LINKS - RANDOM_LINKS - LONG_LINKS
     links = np.full((n, LINKS), -1, np.int32)
     for a in range(0, n, 512):
         near = vectors[a : a + 512] @ vectors.T
         rows = np.arange(len(near))
         near[rows, a + rows] = -np.inf
+        links[a : a + 512, fixed : fixed + LONG_LINKS] = np.argpartition(-near * lengths, LONG_LINKS - 1, axis=1)[:, :LONG_LINKS]
         k = min(CANDIDATES, n - 1)
         found = np.argpartition(-near, k - 1, axis=1)[:, :k]
         score = np.take_along_axis(near, found, 1)
@@ -51,7 +56,7 @@ def _layer(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     order = np.argsort(target, kind="stable")
     target, source = target[order], source[order]
     rank = np.arange(len(target)) - np.searchsorted(target, target)
-    fits = rank < LINKS - RANDOM_LINKS - own
+    fits = rank < fixed - own
     links[target[fits], own + rank[fits]] = source[fits]
     links[:, LINKS - RANDOM_LINKS :] = rng.integers(0, n, (n, RANDOM_LINKS))
     return links
@@ -60,10 +65,11 @@ def _layer(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 def build_graph(vectors: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Members and neighbour arrays of every layer, lowest first; neighbours are numbered within their layer."""
     rng = np.random.default_rng(len(vectors))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    lengths = np.linalg.norm(vectors, axis=1)
+    unit = vectors / lengths[:, None]
     members, links = [np.arange(len(vectors), dtype=np.int32)], []
     while len(members[-1]) > BREADTH:
-        links.append(_layer(unit[members[-1]], rng))
+        links.append(_layer(unit[members[-1]], lengths[members[-1]], rng))
         members.append(np.sort(rng.choice(members[-1], max(1, len(members[-1]) // THINNING), replace=False)))
     return members, links
 

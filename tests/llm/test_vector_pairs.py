@@ -1,7 +1,9 @@
-"""How blocks of queries meet the shards of the index."""
+"""How blocks of queries meet the shards of the index, and vectors of uneven length."""
 
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.llm import nearest_vectors
@@ -17,3 +19,16 @@ def test_shards_and_queries_are_dealt_by_shard_not_by_length_alone(spark):
         assert found.count() == 30 * 5
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("spread", [0, 0.4, 1])
+def test_graph_finds_the_largest_products_whatever_the_lengths(spread):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 64))
+    vectors *= np.exp(spread * rng.normal(size=(6000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors.astype(np.float32)
+    asked = np.arange(0, 6000, 60)
+    found = nearest_vectors.search_graph(vectors, *nearest_vectors.build_graph(vectors), vectors[asked])
+    products = vectors[asked] @ vectors.T
+    nearest = np.argsort(-products, axis=1)[:, :20]
+    assert np.mean([len(set(f) & set(n)) / 20 for f, n in zip(found.tolist(), nearest.tolist())]) >= 0.95
