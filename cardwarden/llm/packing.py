@@ -7,7 +7,9 @@ The stream of documents is then cut into windows without gaps.
 
 Tasks pack buckets of documents on their own.  What each source was owed or had
 overdrawn before a bucket follows from the token counts of the earlier buckets,
-so the credits also carry from one task to the next, without waiting for it.
+so the credits also carry from one task to the next, without waiting for it.  At
+most one window's tokens carry: a source that is owed more had no documents left
+to send, and such credit lapses.
 """
 
 from __future__ import annotations
@@ -135,10 +137,11 @@ def pack_documents(
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     sizes = counts.groupBy("bucket").agg(F.sum("n").alias("size")).select("bucket", F.coalesce(F.sum("size").over(earlier.orderBy("bucket")), F.lit(0)).alias("before"))
     served = F.coalesce(F.sum("n").over(earlier.partitionBy("source").orderBy("bucket")), F.lit(0))
+    owed = F.col("share") * F.col("before") - F.col("served")
     state = (
         counts.withColumn("served", served).join(sizes, "bucket").join(share, "source", "left")
         .withColumn("share", F.coalesce("share", F.lit(0.0)))
-        .select(F.col("bucket").alias("of_bucket"), F.col("source").alias("queue"), "share", (F.col("share") * F.col("before") - F.col("served")).alias("credit"))
+        .select(F.col("bucket").alias("of_bucket"), F.col("source").alias("queue"), "share", F.greatest(F.lit(-float(length)), F.least(F.lit(float(length)), owed)).alias("credit"))
     )
     return encoded.groupBy("bucket").cogroup(state.groupBy("of_bucket")).applyInArrow(_pack(length), _PIECES.format(kind=kind))
 

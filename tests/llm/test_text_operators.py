@@ -123,6 +123,23 @@ def test_sources_are_served_by_their_shares():
     assert total == 5000
 
 
+def test_target_shares_hold_in_every_bucket_until_a_source_runs_out(spark):
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    rows = [(i, f"word {i} " * 12, "rare" if i % 10 == 0 else "common") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    buckets = {}
+    for p in packing.pack_documents(docs, file, 1, length=256, shares={"rare": 0.5, "common": 0.5}, bucket_tokens=30_000).collect():
+        buckets.setdefault(p.sequence_id >> 32, []).append((p.sequence_id, p.offset, p.source, p.length))
+    assert len(buckets) >= 4
+    for pieces in buckets.values():
+        left, served = sum(n for *_, s, n in pieces if s == "rare"), {"rare": 0, "common": 0}
+        for *_, source, n in sorted(pieces):
+            served[source] += n
+            if served["rare"] == left:
+                break
+            assert abs(served["rare"] - served["common"]) <= 4 * 256
+
+
 def test_fingerprints_recover_what_differs(docs):
     rows = sorted(made_up_docs(), reverse=True, key=lambda r: r[0])
     got = {r.doc_id: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
