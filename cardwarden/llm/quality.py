@@ -25,7 +25,8 @@ WIDTH, STEP = 8, 4  # bytes that a filter sees, and bytes from one place to the
 FILTERS, HIDDEN = 16, 16
 LAGS = range(1, 33)
 PER_CLASS = 1000
-TRAINING_CHUNKS = 8
+SAMPLED_CHUNKS = 64  # of a labelled text, for fitting only
+TRAINING_CHUNKS = 8  # of these, in one training step
 
 
 @dataclass
@@ -70,8 +71,16 @@ def _echo(chunks: np.ndarray) -> np.ndarray:
     return np.stack([same.max(axis=1), same.mean(axis=1)], axis=1).astype(np.float32) * 4
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.01, seed: int = 1) -> Network:
-    """Fit the network by Adam, each class weighted alike; long texts give a random choice of chunks."""
+def _sampled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: at most ``SAMPLED_CHUNKS`` random chunks of each text, end to end."""
+    for part in T.pieces(batches, "text"):
+        chunks, begins = chunks_of(part["text"])
+        picked = [a + np.random.default_rng(b - a).permutation(b - a)[:SAMPLED_CHUNKS] for a, b in zip(begins, [*begins[1:], len(chunks)])]
+        yield pa.RecordBatch.from_arrays([part["id"], part["label"], pa.array([chunks[p].tobytes() for p in picked], pa.binary())], ["id", "label", "chunks"])
+
+
+def train(texts: list[bytes], labels: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.01, seed: int = 1) -> Network:
+    """Fit the network by Adam, each class weighted alike; a text is given as its chunks end to end, and each step sees a random few."""
     rng = np.random.default_rng(seed)
     net = Network(
         rng.normal(0, 0.15, (WIDTH * 8 + 1, FILTERS)).astype(np.float32),
@@ -81,8 +90,9 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 400, batch: int = 4
     weights = [net.filters, net.hidden, net.output]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     balance = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6))
-    chunks, begins = chunks_of(pa.array(texts, pa.string()))
-    counts, step = np.diff(np.append(begins, len(chunks))), 0
+    chunks = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, CHUNK)
+    counts, step = np.array([len(t) // CHUNK for t in texts]), 0
+    begins = np.cumsum(counts) - counts
     for _ in range(-(-steps * batch // len(texts))):
         order = rng.permutation(len(texts))
         for docs in np.array_split(order, max(1, len(order) // batch)):
@@ -114,10 +124,16 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 400, batch: int = 4
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> Network | None:
-    """A network fitted on at most ``per_class`` labelled texts of each class; none without both classes."""
-    rows = labelled_texts(docs, labels, label, per_class).orderBy("id").collect()
+    """A network fitted on at most ``per_class`` labelled texts of each class; none without both classes.
+
+    Long texts are fitted by ``SAMPLED_CHUNKS`` of their chunks, which the tasks
+    pick, so that the sample's size is bounded in bytes as well as in texts.
+    """
+    texts = labelled_texts(docs, labels, label, per_class)
+    shape = f"id {texts.schema['id'].dataType.simpleString()}, label int, chunks binary"
+    rows = texts.mapInArrow(_sampled_chunks, shape).orderBy("id", "label").collect()
     truth = np.array([r.label for r in rows], np.float32)
-    return train([r.text for r in rows], truth) if len(set(truth.tolist())) == 2 else None
+    return train([bytes(r.chunks) for r in rows], truth) if len(set(truth.tolist())) == 2 else None
 
 
 def score_quality(docs: DataFrame, network: Network | None, text_column: str = "text") -> DataFrame:
