@@ -27,6 +27,7 @@ from cardwarden.llm import text_batches as T
 
 WINDOW = 50
 SHORTEST = 25
+HOT_SHARE = 1 / 5000  # keys with more of all rows than this are joined by broadcast; there are fewer than 5000 such keys
 
 
 def sequence_lengths(window: int, shortest: int) -> list[int]:
@@ -109,6 +110,19 @@ def _cut(window: int, names: list[str]):
     return run
 
 
+def _with_first(single: DataFrame) -> DataFrame:
+    """The rows of ``single`` whose key occurs more than once, with the smallest id that has the key.
+
+    A passage that many documents share would put all its rows into one task of
+    a join by key, so the few hottest keys go to the rows instead.
+    """
+    counted = T.written(single.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-keys")
+    limit = (counted.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE
+    hot = F.broadcast(counted.where(F.col("n") > limit).select("key", "first"))
+    rest = counted.where(F.col("n") <= limit).select("key", "first")
+    return single.join(hot, "key").unionByName(single.join(hot, "key", "left_anti").join(rest, "key"))
+
+
 def remove_repeated_passages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, shortest: int = SHORTEST
 ) -> DataFrame:
@@ -142,8 +156,7 @@ def remove_repeated_passages(
             tried = rows.join(known, F.col("id").eqNullSafe(F.col("of")) & (part == F.col("of_part"))).select("id", "copy", "text", "keys")
             known = T.written(tried.mapInArrow(_repeated_keys(length, window), shape), "passages").select("id", part, "keys")
         single = known.select("id", "part", F.explode("keys").alias("key"))
-        shared = single.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
-        single = single.join(shared, "key")
+        single = _with_first(single)
         if length == window:
             single = single.where("first < id or (id is null and first is not null)")
         known = single.groupBy("id", "part").agg(F.collect_set("key").alias("keys"))
