@@ -113,7 +113,7 @@ def _cut(window: int, names: list[str]):
 def _with_first(single: DataFrame) -> DataFrame:
     """The rows of ``single`` whose key occurs more than once, with the smallest id that has the key.
 
-    A passage that many documents share would put all its rows into one task of
+    A passage or text that many documents share would put all its rows into one task of
     a join by key, so the few hottest keys go to the rows instead.
     """
     counted = T.written(single.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-keys")
@@ -145,10 +145,8 @@ def remove_repeated_passages(
 
     found = T.written(rows.mapInArrow(_repeated_keys(lengths[0], window), shape), "passages")
     # later copies of a text lose every window; only the first copy goes on
-    copies = found.groupBy("copy").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = T.written(
-        found.select("id", "copy").join(copies, "copy").where("first < id or (id is null and first is not null)").select("id", "copy").distinct(), "later-copies"
-    )
+    copies = _with_first(found.select("id", F.col("copy").alias("key"))).where("first < id or (id is null and first is not null)")
+    later = T.written(copies.select("id", F.col("key").alias("copy")).distinct(), "later-copies")
     known = found.join(later, found.id.eqNullSafe(later.id) & (found.copy == later.copy), "left_anti").select(found.id, F.xxhash64(found.copy).alias("part"), "keys")
     for i, length in enumerate(lengths):
         if i:
