@@ -3,9 +3,10 @@
 Every text is the set of its five-word shingles.  Banded MinHash signatures propose
 pairs: the labels of each band are hashed into one key, and texts that share a key
 meet.  A band has as many labels as still let a pair at the threshold meet with the
-wanted probability.  Each proposed group is
-then compared exactly, in blocks of bounded size, so a large group of near copies
-is spread over many tasks and no task or table ever lists its pairs.
+wanted probability.  More bands allow longer ones, which keep texts that are only
+half alike from chaining into large groups.  Each proposed group is then compared
+exactly, in blocks of bounded size, so a large group of near copies is spread over
+many tasks and no task or table ever lists its pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from cardwarden.operators.components import connected_components
 
 SHINGLE = 5
 THRESHOLD = 0.8
-TREES = 24
-RECALL = 0.99999
+TREES = 40
+RECALL = 0.9999
 BLOCK_SHINGLES = 500_000
 BLOCK_TEXTS = 1000  # two blocks meet as a matrix of texts by texts
 _COLUMNS = 4096
