@@ -181,3 +181,25 @@ def test_forward_counts_and_running_max_split_equal_plain(spark):
     a = running_max(df, ["card"], ["t", "id"], "v", "m", hour_bucket(F.col("t")), hot_threshold=None)
     b = running_max(df, ["card"], ["t", "id"], "v", "m", hour_bucket(F.col("t")), hot_threshold=50)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_only_matches_and_overtaken_rows_are_looked_at_again(spark):
+    # Row 4 was loaded a day after row 5, so row 5 once followed row 3.
+    late = LOADED + dt.timedelta(days=1)
+    rows = tx(spark, [(str(i), f"2026-03-02 10:0{i}:00", "1", "C1", "SUCCESS", "T1", late if i == 4 else LOADED) for i in range(1, 8)])
+    looked_at = lambda match: {r.transaction_id for r in R.recent_rows(
+        rows, ["transaction_id"], ["terminal"], "effective_from", 1, match, F.col("transaction_id")).collect()}
+    assert looked_at(lambda before: before[0]["terminal"] != F.col("terminal")) == {"5"}
+    assert looked_at(lambda before: (before[0]["terminal"] == F.col("terminal")) & (F.col("transaction_id") == "2")) == {"2", "5"}
+
+
+def test_only_cards_of_bad_passports_are_followed(spark):
+    owners, contacts = bank(spark, cards=(("C1", "A1", "K1"), ("C2", "A2", "K2"), ("C3", "A3", "K3")), expired_accounts=("A2",),
+                            passports={"K1": dt.datetime(2026, 3, 3, 12), "K2": dt.datetime(2030, 1, 1)})
+    rows = tx(spark, [(f"{i}", "2026-03-02 10:00:00", "1", f"C{i}", "SUCCESS", "T1") for i in (1, 2, 3)])
+    listed = spark.createDataFrame([("P-K3", dt.datetime(2026, 3, 5))], "passport string, effective_from timestamp_ntz")
+    days = [dt.date(2026, 3, d) for d in (2, 3, 4)]
+    found = R.bad_passport(rows, listed, owners, contacts, run_days=days)
+    assert sorted((r.run_date, r.passport) for r in found.collect()) == [(days[1], "P-K1"), (days[2], "P-K1"), (days[2], "P-K3")]
+    expired = R.expired_contract(rows, owners, contacts, run_days=days)
+    assert sorted((r.run_date, r.passport) for r in expired.collect()) == [(d, "P-K2") for d in days]
