@@ -1,11 +1,14 @@
 """SCD2 fold: hand-written snapshots, NULL handling, and day-by-day equivalence."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
 from cardwarden.operators import history as H
+from cardwarden.operators import repeats
 from cardwarden.operators import staging as S
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
@@ -122,3 +125,19 @@ def test_as_of_before_first_load_is_empty_and_inclusive_at_edges(spark):
     assert at_t2 == {"A": "X", "B": "Y", "D": "X", "N": None}
     just_before = {r.terminal_id for r in H.as_of(hist, schemas.TERMINALS, T2 - SEC).collect()}
     assert just_before == {"A", "B", "C", "N"}
+
+
+@pytest.mark.parametrize("many", [4_000_000, 0])
+def test_an_increment_groups_only_keys_with_several_events(spark, monkeypatch, many):
+    monkeypatch.setattr(repeats, "MANY_KEYS", many)
+    cols = "batch_date date, transaction_id string, transaction_date timestamp_ntz, amount decimal(10,2), card_num string, oper_type string, oper_result string, terminal string"
+    row = lambda day, i, amount: (day, i, T1, Decimal(amount), "c", "PAYMENT", "SUCCESS", "t")
+    staged = spark.createDataFrame([row(D1, "once", 1), row(D1, "fixed", 1), row(D3, "fixed", 2), row(D1, "sent again", 1), row(D2, "sent again", 1),
+                                    row(D2, "known", 5), row(D2, "known too", 1)], cols)
+    prior = spark.createDataFrame([row(D1, "known", 4), row(D1, "known too", 1), row(D1, "idle", 1)], cols).drop("batch_date")
+    opened = H.merge_days(staged, schemas.TRANSACTIONS, [D1, D2, D3], prior_current=prior)
+    assert sorted((r.transaction_id, r.batch_date, r.change_type, int(r.amount), r.next_from) for r in opened.collect()) == [
+        ("fixed", D1, "new", 1, T3), ("fixed", D3, "changed", 2, None), ("known", D2, "changed", 5, None), ("once", D1, "new", 1, None), ("sent again", D1, "new", 1, None)]
+    if many:
+        several, single = repeats.by_repeats(staged, "transaction_id")
+        assert (several.count(), single.count()) == (4, 3)
