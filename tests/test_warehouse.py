@@ -5,9 +5,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cardwarden import schemas
+from cardwarden.plans import warehouse
 from cardwarden.plans.histories import Loaded
 from cardwarden.plans.replay import replay_report
-from cardwarden.plans.warehouse import Warehouse, rebuild_histories_job, warehouse_rebuild_job
+from cardwarden.plans.warehouse import Warehouse, rebuild_fraud_report_job, rebuild_histories_job, warehouse_rebuild_job
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
@@ -67,6 +68,25 @@ def test_a_stopped_job_goes_on_after_its_last_finished_day(spark, sf0001):
     assert _rows(stopped.history(schemas.TERMINALS)) == history and stopped.store.passes("report") == held
 
 
+def test_a_rebuilt_report_is_built_once(spark, data_dir, monkeypatch):
+    tables, root = f"{data_dir}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    built = []
+    monkeypatch.setattr(warehouse, "replay_report", lambda *given: built.append(given) or replay_report(*given))
+    report = _rows(rebuild_fraud_report_job(spark, tables, root))
+    assert len(built) == 1
+
+    # It is what nightly loads give, so they find nothing left to do, and another rebuild replaces it.
+    wh = Warehouse(spark, root)
+    held, histories = wh.store.passes("report"), [wh.store.passes(f"versions/{e.name}") for e in schemas.ENTITIES]
+    assert wh.load(Inputs(spark, tables), complete_days(Inputs(spark, tables))) == []
+    loaded = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    loaded.load(Inputs(spark, tables), complete_days(Inputs(spark, tables)))
+    assert _rows(loaded.report().select(*schemas.REPORT_COLUMNS)) == report
+    assert _rows(rebuild_fraud_report_job(spark, tables, root)) == report
+    assert not set(held.values()) & set(wh.store.passes("report").values())
+    assert histories == [wh.store.passes(f"versions/{e.name}") for e in schemas.ENTITIES]
+
+
 def test_a_late_day_is_put_in_its_place(spark, sf0001):
     inputs = Inputs(spark, sf0001)
     days = complete_days(inputs)[:4]
