@@ -8,6 +8,7 @@ import pytest
 from cardwarden import schemas
 from cardwarden.plans import fraud, marts, reporting
 from cardwarden.plans.warehouse import Warehouse, fraud_report_from_day_job, warehouse_rebuild_job
+from cardwarden.sources.tables import Inputs
 
 
 def _rows(df):
@@ -36,6 +37,15 @@ def test_report_continued_from_any_day(spark, stored):
     assert versions == {e.name: wh.store.passes(f"versions/{e.name}") for e in schemas.ENTITIES}
 
 
+def test_a_continued_report_reads_stored_rows_only(spark, stored, monkeypatch):
+    tables, root = stored
+    wh, inputs = Warehouse(spark, root), Inputs(spark, tables)
+    report, days = _rows(wh.report()), wh.finished_days()
+    monkeypatch.setattr(Inputs, "raw", lambda *_: pytest.fail("raw rows were read"))
+    assert wh.continue_report(inputs, days[-3]) == 0
+    assert _rows(wh.report()) == report
+
+
 def test_a_wrong_stored_night_is_found_and_mended(spark, stored, caplog):
     tables, root = stored
     wh = Warehouse(spark, root)
