@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardwarden.operators.sequences import previous_rows
 from cardwarden.plans import fraud, marts
 
 
@@ -28,3 +29,11 @@ def test_bank_scans_are_pruned(spark, sf0001):
     plan = _plan(marts.card_owners_job(spark, sf0001))
     assert "ReadSchema: struct<card_num:string,account:string>" in plan
     assert "create_dt" not in plan
+
+
+def test_card_sequences_are_sorted_by_a_number_first(spark):
+    rows = spark.createDataFrame([], "card_num string, at int")
+    plan = previous_rows(rows, ["card_num"], ["at"], ["at"], 1)._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert plan.partitionSpec().head().dataType().simpleString() == "bigint"
