@@ -1,6 +1,9 @@
 """Physical-plan checks: the rules stay JVM-side, partitioned and pruned."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from cardwarden.operators.sequences import previous_rows
 from cardwarden.plans import fraud, marts
@@ -37,3 +40,14 @@ def test_card_sequences_are_sorted_by_a_number_first(spark):
     while plan.nodeName() != "Window":
         plan = plan.children().head()
     assert plan.partitionSpec().head().dataType().simpleString() == "bigint"
+
+
+def test_distinct_card_sketches_stay_in_their_task(spark):
+    rows = [(f"T{i % 3}", dt.datetime(2026, 3, 2 + i % 2, 10), f"C{i % 40}") for i in range(500)] + [(None, dt.datetime(2026, 3, 2), "C1"), ("T1", dt.datetime(2026, 3, 2), None)]
+    tx = spark.createDataFrame(rows, "terminal string, transaction_date timestamp_ntz, card_num string")
+    estimated = marts.approx_distinct_cards(tx)
+    plain = tx.where("terminal is not null and card_num is not null").groupBy("terminal", F.to_date("transaction_date").alias("tx_date")).agg(
+        F.approx_count_distinct("card_num", rsd=0.01).cast("double").alias("approx_cards"))
+    assert sorted(estimated.collect()) == sorted(plain.collect())
+    assert "partial_approx_count_distinct" in _plan(plain)
+    assert "partial_approx_count_distinct" not in _plan(estimated)
