@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden import schemas
+from cardwarden.operators.history import merge_days
 from cardwarden.operators.sequences import previous_rows
 from cardwarden.plans import fraud, marts
 
@@ -51,3 +53,15 @@ def test_distinct_card_sketches_stay_in_their_task(spark):
     assert sorted(estimated.collect()) == sorted(plain.collect())
     assert "partial_approx_count_distinct" in _plan(plain)
     assert "partial_approx_count_distinct" not in _plan(estimated)
+
+
+def test_new_transactions_are_not_moved_by_a_merge(spark):
+    entity, day = schemas.TRANSACTIONS, dt.date(2026, 3, 2)
+    rows = [("1", day), ("2", day), ("2", dt.date(2026, 3, 3))]
+    staged = spark.createDataFrame(rows, "transaction_id string, batch_date date").selectExpr(
+        "*", "timestamp_ntz'2026-03-02 10:00:00' as transaction_date", "cast(day(batch_date) as decimal(10,2)) as amount",
+        "'C' as card_num", "'PAYMENT' as oper_type", "'SUCCESS' as oper_result", "'T' as terminal")
+    opened = merge_days(staged, entity, [day, dt.date(2026, 3, 3)])
+    assert sorted((r.transaction_id, r.change_type) for r in opened.collect()) == [("1", "new"), ("2", "changed"), ("2", "new")]
+    single, several = str(opened._jdf.queryExecution().optimizedPlan().toString()).split("RebalancePartitions")
+    assert "Aggregate" in several and "Aggregate" not in single
