@@ -9,6 +9,8 @@ from cardwarden import schemas
 from cardwarden.operators.history import merge_days
 from cardwarden.operators.sequences import previous_rows
 from cardwarden.plans import fraud, marts
+from cardwarden.sources.manifest import days_by_kind, file_days
+from cardwarden.sources.tables import Inputs
 
 
 def _plan(df):
@@ -65,3 +67,12 @@ def test_new_transactions_are_not_moved_by_a_merge(spark):
     assert sorted((r.transaction_id, r.change_type) for r in opened.collect()) == [("1", "new"), ("2", "changed"), ("2", "new")]
     single, several = str(opened._jdf.queryExecution().optimizedPlan().toString()).split("RebalancePartitions")
     assert "Aggregate" in several and "Aggregate" not in single
+
+
+def test_dates_are_read_from_distinct_file_names(spark, tmp_path):
+    for entity in schemas.ENTITIES:
+        names = [entity.file_of(dt.date(2026, 3, 2)), "notes.txt"]
+        spark.createDataFrame([(n,) for n in names * 2], "file_name string").write.parquet(str(tmp_path / f"{entity.raw_table}.parquet"))
+    inputs = Inputs(spark, str(tmp_path))
+    assert days_by_kind(inputs) == {dt.date(2026, 3, 2): set(schemas.FILE_KINDS)}
+    assert "Filter" not in file_days(inputs)._jdf.queryExecution().optimizedPlan().toString()
