@@ -6,6 +6,7 @@ import tempfile
 from cardwarden import schemas
 from cardwarden.operators.staging import classify_files
 from cardwarden.plans import warehouse
+from cardwarden.plans.marts import unreported_probing_near_misses_job
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
@@ -32,3 +33,8 @@ def test_many_raw_rows_are_typed_where_they_are_read(spark, sf0001, monkeypatch)
         wh.stage(inputs, entity, days)
         batches.append(_rows(wh.batches(entity).drop("outcome")) + _rows(wh.typed(entity)))
     assert batches[0] == batches[1]
+
+
+def test_near_misses_order_each_card_once(spark, sf0001):
+    plan = _plan(unreported_probing_near_misses_job(spark, sf0001))
+    assert plan.count("Window [") == 1 and "Join" not in plan
