@@ -6,7 +6,8 @@ import tempfile
 from cardwarden import schemas
 from cardwarden.operators.staging import classify_files
 from cardwarden.plans import warehouse
-from cardwarden.plans.marts import unreported_probing_near_misses_job
+from cardwarden.plans.marts import flagged_cards, unreported_probing_near_misses_job
+from cardwarden.plans.histories import Loaded
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
@@ -38,3 +39,9 @@ def test_many_raw_rows_are_typed_where_they_are_read(spark, sf0001, monkeypatch)
 def test_near_misses_order_each_card_once(spark, sf0001):
     plan = _plan(unreported_probing_near_misses_job(spark, sf0001))
     assert plan.count("Window [") == 1 and "Join" not in plan
+
+
+def test_flagged_cards_are_the_same_when_busy_cards_are_split(spark, sf0001):
+    loaded = Loaded(spark, sf0001)
+    whole, split = (_rows(flagged_cards(loaded, limit)) for limit in (None, 20))
+    assert whole and whole == split
