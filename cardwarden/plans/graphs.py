@@ -8,15 +8,13 @@ progress when executors are lost.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden import schemas
-from cardwarden.operators import history as H
 from cardwarden.operators.components import connected_components
-from cardwarden.plans import rules as R
 from cardwarden.plans.histories import Loaded
-from cardwarden.plans.marts import current_transactions
+from cardwarden.plans.marts import current_transactions, flagged_cards
 from cardwarden.session import ensure_checkpoint_dir
 from cardwarden.sources.tables import Inputs
 
@@ -45,6 +43,14 @@ def client_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
     return client_identity_groups(Inputs(spark, tables_dir).clients)
 
 
+def kept_by_card(links: DataFrame) -> DataFrame:
+    """``links`` on the executors' disks, placed by card: rounds that join or group them by card do not move them again."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = links.repartition(parts, "card_num").persist(StorageLevel.DISK_ONLY)
+    kept.count()  # only links that are stored already count as placed
+    return kept
+
+
 def propagate_risk(links: DataFrame, seeds: DataFrame, rounds: int = 10, keep: float = 0.5) -> DataFrame:
     """Card -> terminal -> card averaging of a 0/1 seed over ``rounds`` rounds.
 
@@ -53,7 +59,7 @@ def propagate_risk(links: DataFrame, seeds: DataFrame, rounds: int = 10, keep: f
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
+    links = kept_by_card(links.checkpoint())
     s = links.select("card_num").distinct().join(seeds, "card_num", "left").select(
         "card_num", F.coalesce(F.col("s"), F.lit(0.0)).cast("double").alias("s")
     ).checkpoint()
@@ -66,15 +72,9 @@ def propagate_risk(links: DataFrame, seeds: DataFrame, rounds: int = 10, keep: f
             "card_num", (F.lit(keep) * F.col("s") + F.lit(1 - keep) * F.col("m")).alias("x")
         ).checkpoint()
     n_cards = links.groupBy("terminal").agg(F.count(F.lit(1)).alias("n_cards"))
-    return y.join(n_cards, "terminal").select("terminal", F.col("y").alias("risk"), "n_cards")
-
-
-def flagged_cards(loaded: Loaded) -> DataFrame:
-    """Cards with a rule-3 hop or a rule-4 match (card level), with the earliest time."""
-    tx_live = H.live_versions(loaded.history(schemas.TRANSACTIONS))
-    hops = R.city_hop_cards(tx_live, H.live_versions(loaded.history(schemas.TERMINALS)))
-    probes = R.probing_windows(tx_live).groupBy("card_num").agg(F.min("last_dt").alias("event_dt"))
-    return hops.unionByName(probes).groupBy("card_num").agg(F.min("event_dt").alias("flag_dt"))
+    risk = y.join(n_cards, "terminal").select("terminal", F.col("y").alias("risk"), "n_cards").checkpoint()
+    links.unpersist()
+    return risk
 
 
 def terminal_risk_propagation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
