@@ -11,6 +11,7 @@ from cardwarden.plans import warehouse
 from cardwarden.plans.graphs import kept_by_card, propagate_risk
 from cardwarden.plans.marts import flagged_cards, unreported_probing_near_misses_job
 from cardwarden.plans.histories import Loaded
+from cardwarden.plans.models import rule_labels
 from cardwarden.sources.manifest import complete_days
 from cardwarden.sources.tables import Inputs
 
@@ -62,3 +63,7 @@ def test_links_are_moved_by_card_once(spark):
     risk = {r.terminal: (r.risk, r.n_cards) for r in propagate_risk(links, seeds, rounds=2).collect()}
     # round 1: t1 = 1/2, t2 = 0; then a = 3/4, b = 1/8; round 2: t1 = 7/16, t2 = 1/8
     assert risk == {"t1": (pytest.approx(7 / 16), 2), "t2": (pytest.approx(1 / 8), 1)}
+
+
+def test_rule_labels_do_not_look_up_when_versions_end(spark, sf0001):
+    assert "lead(" not in _plan(rule_labels(Loaded(spark, sf0001)))
